@@ -274,8 +274,9 @@ t AS (SELECT c.summons_number, {q.us_date('c.issue_date')} AS issue_day,
       WHERE {q.us_date('c.issue_date')} IS NOT NULL),
 p AS (SELECT *, row_number() OVER (ORDER BY issue_day, summons_number) AS position,
         greatest(2, (count(*) OVER ()) // 356) AS n FROM t),
-r AS (SELECT *, avg(fine) OVER w AS m, var_samp(fine) OVER w AS v
+r AS (SELECT *, sum(fine) OVER w AS s, sum(CAST(fine AS BIGINT) * fine) OVER w AS q
       FROM p WINDOW w AS (ORDER BY position ROWS BETWEEN (n - 1) PRECEDING AND CURRENT ROW))
 SELECT position, summons_number, issue_day, fine,
-  CASE WHEN position >= n THEN m END AS rolling_mean, CASE WHEN position >= n THEN v END AS rolling_var
+  CASE WHEN position >= n THEN CAST(s AS DOUBLE) / n END AS rolling_mean,
+  CASE WHEN position >= n THEN CAST(n * q - s * s AS DOUBLE) / (CAST(n AS DOUBLE) * (n - 1)) END AS rolling_var
 FROM r"""

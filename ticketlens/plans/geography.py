@@ -58,11 +58,11 @@ g AS (
     row_number() OVER () AS _row
   FROM summonses s),
 m AS (
-  SELECT g._row, max_by(seg.segment_id, seg.segment_id) AS segment_id,
-    max_by(seg.lon, seg.segment_id) AS lon, max_by(seg.lat, seg.segment_id) AS lat
+  SELECT g._row, max(seg.segment_id) AS segment_id
   FROM g JOIN seg ON seg.st_label = g.street_label AND g.house BETWEEN seg.low_hn AND seg.high_hn
   GROUP BY g._row),
-geo AS (SELECT g.*, m.segment_id, m.lon, m.lat FROM g LEFT JOIN m USING (_row))"""
+geo AS (SELECT g.*, m.segment_id, seg.lon, seg.lat FROM g LEFT JOIN m USING (_row)
+        LEFT JOIN seg ON seg.segment_id = m.segment_id)"""
 GEOCODE_TICKETS_SQL = f"""WITH {_GEO_CTE}
 SELECT summons_number, recorded_at, street_label, house, segment_id, lon, lat FROM geo"""
 
