@@ -3,8 +3,10 @@
 Each dimension is first reduced to one row per join key (a small table), then
 joined to the tickets.  The weather table has one row per calendar day, a
 domain-bounded size, and is broadcast.  School, business and event counts
-are left to the planner: their size is known only at run time, where AQE
-turns the join into a broadcast when the aggregated side is small.
+have one row per key (street and precinct, street and borough, precinct and
+day), far fewer than the tickets; each is cached and counted, and broadcast
+only when the count is under a limit, else joined by the planner's shuffle
+join.
 No ticket row is dropped or multiplied: every join is a left join on a key
 that is unique on the dimension side.
 """
@@ -18,6 +20,7 @@ from ..functions.dates import iso_date, us_date, us_datetime
 from ..functions.places import county_to_borough, first_precinct
 from ..functions.streets import street_from_address, with_street_key
 from ..functions.times import issued_at, ticket_time_strict
+from .common import broadcast_if_small
 
 WEATHER_NUMBERS = ["temp", "humidity", "snowdepth", "windspeed"]
 WEATHER_TEXTS = ["conditions", "description"]
@@ -88,7 +91,7 @@ def attach_schools(tickets: DataFrame, counts: DataFrame, street_col: str = "str
                    precinct_col: str = "issuer_precinct") -> DataFrame:
     c = counts.select(F.col("street").alias("_s_street"), F.col("precinct").alias("_s_prec"),
                       F.col("schools").alias("_schools"))
-    j = tickets.join(c, (F.col(street_col) == F.col("_s_street"))
+    j = tickets.join(broadcast_if_small(c.cache()), (F.col(street_col) == F.col("_s_street"))
                      & (F.col(precinct_col) == F.col("_s_prec")), "left")
     return j.withColumn("schools", F.coalesce("_schools", F.lit(0).cast("long"))).drop(
         "_s_street", "_s_prec", "_schools")
@@ -98,7 +101,7 @@ def attach_businesses(tickets: DataFrame, counts: DataFrame, street_col: str = "
                       borough_col: str = "borough") -> DataFrame:
     c = counts.select(F.col("street").alias("_b_street"), F.col("borough").alias("_b_boro"),
                       F.col("businesses").alias("_businesses"))
-    j = tickets.join(c, (F.col(street_col) == F.col("_b_street"))
+    j = tickets.join(broadcast_if_small(c.cache()), (F.col(street_col) == F.col("_b_street"))
                      & (F.col(borough_col) == F.col("_b_boro")), "left")
     return j.withColumn("businesses", F.coalesce("_businesses", F.lit(0).cast("long"))).drop(
         "_b_street", "_b_boro", "_businesses")
@@ -108,7 +111,7 @@ def attach_events(tickets: DataFrame, counts: DataFrame, day_col: str,
                   precinct_col: str = "issuer_precinct") -> DataFrame:
     c = counts.select(F.col("precinct").alias("_e_prec"), F.col("day").alias("_e_day"),
                       F.col("events").alias("_events"))
-    j = tickets.join(c, (F.col(precinct_col) == F.col("_e_prec"))
+    j = tickets.join(broadcast_if_small(c.cache()), (F.col(precinct_col) == F.col("_e_prec"))
                      & (F.col(day_col) == F.col("_e_day")), "left")
     return j.withColumn("events", F.coalesce("_events", F.lit(0).cast("long"))).drop(
         "_e_prec", "_e_day", "_events")

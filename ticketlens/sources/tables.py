@@ -11,9 +11,32 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Session setting that turns the spreading of few-split fact scans on or off.
+SPREAD_CONF = "spark.ticketlens.spreadScans"
+
+# Tables that grow with the data; the others are small dimensions.
+FACT_TABLES = {"summonses"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than task slots over all slots.
+
+    A fact table stored as a few large row groups would otherwise be read and
+    transformed by one or two tasks.  On a cluster reading many files the
+    splits already outnumber the slots and the scan is returned unchanged.
+    Filters and column pruning still reach the Parquet reader.
+    """
+    spark = df.sparkSession
+    if spark.conf.get(SPREAD_CONF, "true").lower() != "true":
+        return df
+    slots = spark.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan one table; column pruning and filters reach the Parquet reader."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
+    return spread(df) if name in FACT_TABLES else df
 
 
 class Tables:
