@@ -121,7 +121,7 @@ def boosted_trees(days: DataFrame, features: list[str] = BASE_FEATURES, rounds:
 
 # -- k-means of locations ------------------------------------------------------------
 
-def _nearest(centres: list[tuple[float, float]]) -> Column:
+def nearest_centre(centres: list[tuple[float, float]]) -> Column:
     """Index of the nearest centre; ties to the lower index."""
     best_i, best_d = F.lit(0), None
     for i, (cx, cy) in enumerate(centres):
@@ -154,7 +154,7 @@ def kmeans_locations(located: DataFrame, k: int = 5, seed: int = 42, max_rounds:
     model = km.fit(VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(pts))
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     for _ in range(max_rounds):
-        stats = (pts.withColumn("cluster", _nearest(centres)).groupBy("cluster")
+        stats = (pts.withColumn("cluster", nearest_centre(centres)).groupBy("cluster")
                  .agg((F.sum(F.col("lon") * F.col("w")) / F.sum("w")).alias("lon"),
                       (F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("lat"))
                  .collect())
@@ -165,7 +165,7 @@ def kmeans_locations(located: DataFrame, k: int = 5, seed: int = 42, max_rounds:
         centres = new
         if shift <= tol:
             break
-    final = pts.withColumn("cluster", _nearest(centres)).groupBy("cluster").agg(
+    final = pts.withColumn("cluster", nearest_centre(centres)).groupBy("cluster").agg(
         F.sum("w").cast("long").alias("tickets"))
     lookup = spark.createDataFrame([(i, c[0], c[1]) for i, c in enumerate(centres)],
                                    "cluster int, lon double, lat double")
