@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ..functions.dates import us_date
 
@@ -34,10 +35,27 @@ def running_mean(sdf: DataFrame, value: str, keys: list[str], order: list[str])
 
 
 def running_variance(sdf: DataFrame, value: str, keys: list[str]) -> DataFrame:
-    """``n``, ``mean``, ``var_pop`` and ``var_samp`` per key; all three null below two values."""
+    """``n``, ``mean``, ``var_pop`` and ``var_samp`` per key; all three null below two values.
+
+    For an integral ``value`` the state is the exact count, sum and sum of
+    squares, so the result is the same for every split into micro-batches
+    (merged floating-point moments would differ in the last bits).  The
+    squares are summed as 64-bit integers: exact while n * max(value)^2
+    stays below 9.2e18.
+    """
+    enough = F.col("n") >= 2
+    if isinstance(sdf.schema[value].dataType, IntegralType):
+        v = F.col(value).cast("long")
+        agg = sdf.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(v).alias("_s"),
+                                     F.sum(v * v).alias("_q"))
+        dec = "decimal(38,0)"
+        n, s1, q = F.col("n").cast(dec), F.col("_s").cast(dec), F.col("_q").cast(dec)
+        num = (n * q - s1 * s1).cast("double")
+        return agg.select(*keys, "n", F.when(enough, F.col("_s") / F.col("n")).alias("mean"),
+                          F.when(enough, num / (n * n).cast("double")).alias("var_pop"),
+                          F.when(enough, num / (n * (n - 1)).cast("double")).alias("var_samp"))
     agg = sdf.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("_mean"),
                                  F.var_pop(value).alias("_vp"), F.var_samp(value).alias("_vs"))
-    enough = F.col("n") >= 2
     return agg.select(*keys, "n", F.when(enough, F.col("_mean")).alias("mean"),
                       F.when(enough, F.col("_vp")).alias("var_pop"),
                       F.when(enough, F.col("_vs")).alias("var_samp"))
