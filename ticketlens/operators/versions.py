@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def latest_versions(records: DataFrame, key: str = "summons_number",
@@ -12,12 +13,12 @@ def latest_versions(records: DataFrame, key: str = "summons_number",
 
     Ties are broken by the remaining columns in table order (nulls lowest,
     strings by code point), so exact repeats collapse and the result does not
-    depend on input order.  This is a ``max`` over a struct: a combinable
-    aggregate, so a key with very many rows is reduced map-side before the
-    shuffle.  Running it on its own output returns it unchanged.
+    depend on input order.  The rank-1 filter lets Spark keep only each key's
+    best row within every map task before the shuffle (a partial window
+    group limit), so a key with very many rows is reduced map-side.
+    Running it on its own output returns it unchanged.
     """
-    cols = records.columns
-    rest = [c for c in cols if c not in (key, version_col)]
-    best = F.max(F.struct(F.col(version_col), *[F.col(c) for c in rest])).alias("_best")
-    return (records.groupBy(key).agg(best)
-            .select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in cols]))
+    rest = [c for c in records.columns if c not in (key, version_col)]
+    order = [F.col(version_col).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in rest]]
+    ranked = records.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
