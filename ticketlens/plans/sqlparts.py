@@ -1,4 +1,4 @@
-"""Reusable pieces of the DuckDB reference statements."""
+"""Reusable pieces of the DuckDB statements that state what the jobs return."""
 
 from __future__ import annotations
 
