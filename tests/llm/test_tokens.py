@@ -42,14 +42,14 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer, monkeypatch):
     monkeypatch.setattr("ticketlens.llm.tokenizer.SEGMENT_CHARS", 50)
     own = Encoder(load_tokenizer(PATH))
     assert own.safe
-    for text in TEXTS:
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == direct(tokenizer, text)
+    assert [ids.tolist() for ids in own.encode(TEXTS)] == [direct(tokenizer, text) for text in TEXTS]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_other_tokenizers_encode_whole_texts(name):
     own = Encoder(load_tokenizer(os.path.join(os.path.dirname(PATH), name)))
-    assert not own.safe and list(own.count(["two words", None]))[1] == 0
+    two, none = own.encode(["two words", None])
+    assert not own.safe and len(two) >= 2 and not len(none)
 
 
 def test_counts(docs, tokenizer):

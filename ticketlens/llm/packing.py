@@ -145,8 +145,8 @@ def pack_sequences(docs: DataFrame, file: TokenizerFile, end_id: int, length: in
         def pieces():
             for batch in batches:
                 kind[:] = [batch.schema.field("doc_id").type]
-                for key, value in zip(batch.column("doc_id"), batch.column("text")):
-                    ids = own.encode(value.as_py()) + end
+                for key, tokens in zip(batch.column("doc_id"), own.encode(batch.column("text").to_pylist())):
+                    ids = tokens.astype("<u4").tobytes() + end
                     yield key.as_py(), 0, ids, len(ids) // 4
 
         yield from _typed(pieces(), kind, 0, False)

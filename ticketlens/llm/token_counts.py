@@ -8,21 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tokenizer import BATCH_BYTES, TokenizerFile, encoder
-
-
-def byte_batches(texts: pa.Array, most: int = BATCH_BYTES) -> Iterator[list[str | None]]:
-    """The texts in order, in lists of about ``most`` bytes; a longer text has a list of its own."""
-    held, size = [], 0
-    for value in texts:
-        n = value.as_buffer().size if value.is_valid else 0
-        if held and size + n > most:
-            yield held
-            held, size = [], 0
-        held.append(value.as_py())
-        size += n
-    if held:
-        yield held
+from .tokenizer import TokenizerFile, encoder
 
 
 def token_lengths(text, file: TokenizerFile):
@@ -32,7 +18,7 @@ def token_lengths(text, file: TokenizerFile):
     def lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(file)
         for batch in batches:
-            yield pa.array([n for part in byte_batches(batch) for n in own.count(part)], pa.int64())
+            yield pa.array([len(ids) for ids in own.encode(batch.to_pylist())], pa.int64())
 
     return lengths(text)
 

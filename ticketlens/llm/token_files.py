@@ -37,14 +37,13 @@ def write_token_files(docs: DataFrame, path: str, file: TokenizerFile, end_id: i
         StructField("ids_before", LongType()), StructField("n_ids", LongType()),
         StructField("doc_ids", ArrayType(rows.schema["doc_id"].dataType)),
         StructField("doc_lengths", ArrayType(LongType())), StructField("packed", BinaryType())])
-    end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, part = encoder(file), TaskContext.get().partitionId()
+        own, part, end = encoder(file), TaskContext.get().partitionId(), np.array([end_id], np.uint32)
         ids, lengths, held, size, number, before = [], [], [], 0, 0, 0
 
         def segment() -> pa.RecordBatch:
-            data = pfor.pack(np.frombuffer(b"".join(held), "<u4"))
+            data = pfor.pack(np.concatenate(held))
             return pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "segment": pa.array([number], pa.int32()),
                 "ids_before": pa.array([before], pa.int64()), "n_ids": pa.array([size], pa.int64()),
@@ -53,12 +52,11 @@ def write_token_files(docs: DataFrame, path: str, file: TokenizerFile, end_id: i
 
         for batch in batches:
             id_type = batch.schema.field("doc_id").type
-            for key, value in zip(batch.column("doc_id"), batch.column("text")):
-                data = own.encode(value.as_py()) + end
+            for key, tokens in zip(batch.column("doc_id"), own.encode(batch.column("text").to_pylist())):
                 ids.append(key.as_py())
-                lengths.append(len(data) // 4)
-                held.append(data)
-                size += len(data) // 4
+                lengths.append(len(tokens) + 1)
+                held += tokens, end
+                size += len(tokens) + 1
                 if size >= SEGMENT_IDS:
                     yield segment()
                     before, number = before + size, number + 1
