@@ -34,14 +34,16 @@ def pack(ids: np.ndarray, percentile: int = 90) -> bytes:
     outlier = (grid.astype(np.uint64) >> width[:, None].astype(np.uint64)) > 0
     row, at = np.nonzero(outlier)
     before = np.concatenate([[0], np.cumsum(outlier.sum(axis=1))[:-1]])
-    size = width.astype(np.int64) * (BLOCK // 8)
-    start = np.concatenate([[0], np.cumsum(size)[:-1]])
-    bits = np.zeros(int(size.sum()), np.uint8)
+    taken = width.astype(np.int64) * (BLOCK // 8)
+    start = np.concatenate([[0], np.cumsum(taken)[:-1]])
+    bits = np.zeros(int(taken.sum()), np.uint8)
     for w in map(int, np.unique(width)):
         if w:
             rows = np.flatnonzero(width == w)
-            part = np.unpackbits(grid[rows].astype(">u4").view(np.uint8).reshape(len(rows), BLOCK, 4), axis=2)
-            packed = np.packbits(part[:, :, 32 - w:].reshape(len(rows), BLOCK * w), axis=1)
+            size = -(-w // 8)
+            part = grid[rows].astype(">u4").view(np.uint8).reshape(len(rows), BLOCK, 4)[:, :, 4 - size:]
+            part = np.unpackbits(part, axis=2)[:, :, 8 * size - w:]
+            packed = np.packbits(part.reshape(len(rows), BLOCK * w), axis=1)
             bits[start[rows][:, None] + np.arange(packed.shape[1])] = packed
     return b"".join(x.tobytes() for x in (
         np.array([n, blocks, len(at)], "<u4"), low.astype("<u4"), width, start.astype("<u4"), before.astype("<u4"),
@@ -71,9 +73,12 @@ def unpack(data: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
         if w:
             rows = np.flatnonzero(width[a:b] == w)
             packed = bits[start[a:b][rows].astype(np.int64)[:, None] + np.arange(w * BLOCK // 8)]
-            full = np.zeros((len(rows), BLOCK, 32), np.uint8)
-            full[:, :, 32 - w:] = np.unpackbits(packed, axis=1).reshape(len(rows), BLOCK, w)
-            grid[rows] = np.packbits(full, axis=2).view(">u4")[:, :, 0]
+            size = -(-w // 8)
+            part = np.zeros((len(rows), BLOCK, 8 * size), np.uint8)
+            part[:, :, 8 * size - w:] = np.unpackbits(packed, axis=1).reshape(len(rows), BLOCK, w)
+            full = np.zeros((len(rows), BLOCK, 4), np.uint8)
+            full[:, :, 4 - size:] = np.packbits(part, axis=2)
+            grid[rows] = full.view(">u4")[:, :, 0]
     lo = int(before[a])
     hi = int(before[b]) if b < blocks else outliers
     counts = np.diff(np.append(before[a:b].astype(np.int64), hi))

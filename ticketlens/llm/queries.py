@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
+from .mixing import mix_sources
 from .packing import pack_sequences
+from .sharding import interleave_shards
 from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
 from .tokenizer import load_tokenizer
@@ -46,3 +48,20 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1024 tokens."""
     return count_tokens(documents(spark, base_dir), byte_bpe()).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mix all documents' words by source weights 5, 2, 1 in turn and report how many words each document gives."""
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    sized = documents(spark, base_dir).select("doc_id", "source", words.alias("size"))
+    mixed = mix_sources(sized, lambda place: (5, 2, 1)[place % 3])
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def mixture_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deal all documents into 24 shards that each hold the sources' mixture, with row counts at most one apart."""
+    digests = documents(spark, base_dir).select(
+        "doc_id", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    return interleave_shards(digests, 24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))

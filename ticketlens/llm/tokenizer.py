@@ -24,7 +24,7 @@ SPACE_AFTER_BLANK = re.compile(r"\s ")
 
 SEGMENT_CHARS = 1_000_000
 BATCH_CHARS = 8_000_000
-MEMORY_BYTES = 160_000_000
+MEMORY_BYTES = 80_000_000  # of each of two generations
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,7 @@ class Encoder:
 
     def __init__(self, file: TokenizerFile):
         self.memory: dict[str, bytes] = {}  # by the text after a piece's leading space
+        self.older: dict[str, bytes] = {}  # the generation before; what is met again moves up
         self.held = 0
         self.safe = False
         if file.name.endswith(".model"):
@@ -106,8 +107,7 @@ class Encoder:
             each = self._encode(texts)
             return np.array([i for ids in each for i in ids], np.uint32), np.array([len(ids) for ids in each], np.int64)
         if self.held > MEMORY_BYTES:
-            self.memory.clear()
-            self.held = 0
+            self.older, self.memory, self.held = self.memory, {}, 0
         loose = [bool(SPACE_AFTER_BLANK.search(t)) for t in texts]
         pieces = pc.split_pattern(pa.array(["" if x else t for x, t in zip(loose, texts)], pa.large_string()), " ")
         if any(loose):
@@ -121,7 +121,11 @@ class Encoder:
         code[heads] = len(words) + np.arange(len(texts))
         known = list(map(self.memory.get, words))
         if None in known:
-            self._learn([w for w, k in zip(words, known) if k is None])
+            new = [w for w, k in zip(words, known) if k is None]
+            again = [(w, k) for w, k in zip(new, map(self.older.get, new)) if k is not None]
+            self.memory.update(again)
+            self.held += 200 * len(again)
+            self._learn([w for w in new if w not in self.memory] if again else new)
             known = list(map(self.memory.__getitem__, words))
         known += [np.array(ids, "<u4").tobytes() for ids in self._encode(first)]
         values = np.frombuffer(b"".join(known), "<u4")
