@@ -90,7 +90,9 @@ def mix_sources(docs: DataFrame, weight, total_share: float = 1.0, seed: int = 0
     rows = docs.select(F.struct(*kept).alias("row"), F.col(source).alias("source"),
                        F.coalesce(size, F.lit(0)).cast("long").alias("size"),
                        F.xxhash64(F.lit(seed), F.col(doc_id)).alias("drawn"))
-    lengths = rows.groupBy("source", "size").agg(F.count("*").alias("n"))
+    cells = rows.withColumn("cell", F.struct("source", "size"))
+    ranked = with_positions(cells, [F.col("drawn")], "cell", "rank", "of").drop("cell")
+    lengths = ranked.where("rank = 0").select("source", "size", F.col("of").alias("n"))
     totals = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n"))).collect()
     totals.sort(key=lambda r: (r[0] is None, str(r[0])))
     sizes = [int(n) for _, n in totals]
@@ -108,8 +110,6 @@ def mix_sources(docs: DataFrame, weight, total_share: float = 1.0, seed: int = 0
                              "source_size": n, "target": target})
 
     plan = lengths.groupBy("source").applyInPandas(fit, plan_type)
-    keyed = rows.withColumn("cell", F.struct("source", "size"))
-    ranked = with_positions(keyed, [F.col("drawn")], "cell", "rank", "of").drop("cell")
     chosen = ranked.join(plan.withColumnsRenamed({"source": "_source", "size": "_size"}),
                          F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
     return chosen.select("row.*", "source_size", "target",

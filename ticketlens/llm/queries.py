@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
+from .language import learn_languages, predict_language
 from .mixing import mix_sources
 from .packing import pack_sequences
+from .quality import learn_quality, score_quality
+from .rules import apply_rules, learn_rules
 from .sharding import interleave_shards
 from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
 from .tokenizer import load_tokenizer
+from .words import bounded_sample
 
 BYTE_BPE = "byte_bpe_50k.json"
 
@@ -65,3 +69,41 @@ def mixture_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     return interleave_shards(digests, 24).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def held_out(doc_id: str = "doc_id"):
+    """A fixed quarter of the documents, by their ids, from which nothing is learned."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def quality_sample(spark: SparkSession, base_dir: str, most: int = 2000) -> DataFrame:
+    """Texts with a quality label: about ``most`` of each label, none held out."""
+    labels = spark.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet").select("doc_id", "quality")
+    drawn = bounded_sample(labels.where(~held_out()), "quality", most)
+    return documents(spark, base_dir).join(F.broadcast(drawn), "doc_id").limit(4 * most)
+
+
+def language_sample(docs: DataFrame, most: int = 300) -> DataFrame:
+    """About ``most`` texts of each language, none held out."""
+    return bounded_sample(docs.where(~held_out() & F.col("text").isNotNull()).select("doc_id", "text", "lang"), "lang", most)
+
+
+def language_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from a sample of those whose language is known."""
+    docs = documents(spark, base_dir)
+    field = learn_languages(language_sample(docs))
+    return predict_language(docs, field).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule statistics of every document, and whether it passes the base rules and the isolation forest."""
+    forest = learn_rules(quality_sample(spark, base_dir))
+    return apply_rules(documents(spark, base_dir), forest).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The probability that a document is of good quality, learned from a sample of labelled ones."""
+    model = learn_quality(quality_sample(spark, base_dir))
+    return score_quality(documents(spark, base_dir), model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
