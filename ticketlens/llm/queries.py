@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_dir
 from .language import learn_languages, predict_language
 from .mixing import mix_sources
+from .near_duplicates import label_near_duplicates
 from .packing import pack_sequences
 from .quality import learn_quality, score_quality
 from .rules import apply_rules, learn_rules
@@ -107,3 +108,8 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     model = learn_quality(quality_sample(spark, base_dir))
     return score_quality(documents(spark, base_dir), model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of copies and near copies (0.8 of five-word shingles aligned) that every document belongs to."""
+    return label_near_duplicates(documents(spark, base_dir)).select("doc_id", "class_id", "class_size")
