@@ -14,6 +14,7 @@ from ..session import fresh_dir
 from .language import learn_languages, predict_language
 from .mixing import mix_sources
 from .near_duplicates import label_near_duplicates
+from .neighbours import nearest_neighbours
 from .packing import pack_sequences
 from .quality import learn_quality, score_quality
 from .rules import apply_rules, learn_rules
@@ -113,3 +114,9 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The class of copies and near copies (0.8 of five-word shingles aligned) that every document belongs to."""
     return label_near_duplicates(documents(spark, base_dir)).select("doc_id", "class_id", "class_size")
+
+
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 nearest vectors found for every embedding whose id is divisible by 100."""
+    vectors = spark.read.parquet(f"{base_dir.rstrip('/')}/embeddings.parquet")
+    return nearest_neighbours(vectors, "vec_id % 100 = 0", k=10)
