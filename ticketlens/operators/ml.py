@@ -25,7 +25,7 @@ def fit_gaussian_nb(train: DataFrame, features: list[str], label: str = "label",
     """Class priors, means and population variances, smoothed by a share of the largest variance."""
     overall = train.agg(*[F.var_pop(f).alias(f) for f in features]).first()
     spread = [overall[f] for f in features if overall[f] is not None]
-    eps = smoothing * max(spread) if spread else 0.0
+    eps = smoothing * (max(spread, default=0.0) or 1.0)  # also when no feature varies
     stats = train.groupBy(label).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.avg(f).alias(f"m_{f}") for f in features],
@@ -142,7 +142,9 @@ def kmeans_locations(located: DataFrame, k: int = 5, seed: int = 42, max_rounds:
     bounded by the number of street segments however many tickets there are.
     MLlib's k-means|| gives the starting centres; Lloyd steps (each one
     aggregate over the distinct points) then run until no centre moves, so
-    every centre is the mean of the points nearest to it.
+    every centre is the mean of the points nearest to it.  An emptied cluster
+    starts again at the point farthest from all centres; if ``max_rounds`` do not
+    settle the centres, an error is raised.
     """
     pts = (located.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
            .groupBy("lon", "lat").agg(F.count(F.lit(1)).cast("double").alias("w")).cache())
@@ -159,12 +161,17 @@ def kmeans_locations(located: DataFrame, k: int = 5, seed: int = 42, max_rounds:
                       (F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("lat"))
                  .collect())
         moved = {r["cluster"]: (r["lon"], r["lat"]) for r in stats}
-        new = [moved[i] for i in range(len(centres)) if i in moved]
-        shift = (max(abs(a[0] - b[0]) + abs(a[1] - b[1]) for a, b in zip(centres, new))
-                 if len(new) == len(centres) else float("inf"))
+        if emptied := [i for i in range(len(centres)) if i not in moved]:
+            distance = F.least(*[F.pow(F.col("lon") - x, 2) + F.pow(F.col("lat") - y, 2) for x, y in centres])
+            far = pts.orderBy(distance.desc(), "lon", "lat").limit(len(emptied)).collect()
+            moved |= {i: (r["lon"], r["lat"]) for i, r in zip(emptied, far)}
+        new = [moved[i] for i in range(len(centres))]
+        shift = max(abs(a[0] - b[0]) + abs(a[1] - b[1]) for a, b in zip(centres, new))
         centres = new
         if shift <= tol:
             break
+    else:
+        raise RuntimeError(f"k-means still moved by {shift:g} after {max_rounds} rounds")
     final = pts.withColumn("cluster", nearest_centre(centres)).groupBy("cluster").agg(
         F.sum("w").cast("long").alias("tickets"))
     lookup = spark.createDataFrame([(i, c[0], c[1]) for i, c in enumerate(centres)],

@@ -204,13 +204,13 @@ LEFT JOIN bc ON bc.street = t.street_key AND bc.borough = t.borough
 LEFT JOIN pc ON pc.precinct = t.issuer_precinct AND pc.day = CAST(t.issued_at AS DATE)"""
 
 
-def run_enrich_by_year(spark: SparkSession, base_dir: str, target: str) -> list:
-    """Enrich and write one partition per fiscal year; finished years are skipped on restart.
+def run_enrich_by_year(spark: SparkSession, base_dir: str, target: str, load: str | None = None) -> list:
+    """Enrich and write one partition per fiscal year; years that the same ``load`` has finished are skipped.
 
     Dimensions are matched against all of their years, so a late ticket still
     finds its day.  Returns the years written by this call.
     """
-    return write_partitions_resumable(_enriched(spark, base_dir), target, "fiscal_year")
+    return write_partitions_resumable(_enriched(spark, base_dir), target, "fiscal_year", load)
 
 
 def enrich_by_year(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -215,13 +215,15 @@ def cleaned_records(records: DataFrame) -> DataFrame:
     return cleaned.select(*cols[:at], us_date("issue_date").alias("issue_day"), *cols[at:])
 
 
-def ingest_records(records: DataFrame, target: str) -> DataFrame:
-    """Write cleaned records partitioned by fiscal year; finished years are kept on restart.
+def ingest_records(records: DataFrame, target: str, load: str | None = None) -> DataFrame:
+    """Write cleaned records partitioned by fiscal year; each year that they hold is replaced.
+
+    A stopped load called again under the same ``load`` name keeps its finished years.
 
     Returns the per-year report: rows and rows whose issue day is null.
     """
     cleaned = cleaned_records(records)
-    write_partitions_resumable(cleaned, target, "fiscal_year")
+    write_partitions_resumable(cleaned, target, "fiscal_year", load)
     back = records.sparkSession.read.parquet(target)
     return back.groupBy("fiscal_year").agg(F.count(F.lit(1)).alias("rows"),
                                            F.count_if(F.col("issue_day").isNull()).alias("null_issue_days"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
@@ -25,24 +27,26 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def write_partitions_resumable(df: DataFrame, target: str, part_col: str) -> list:
-    """Write ``df`` partitioned by ``part_col``; values already finished are skipped.
+def write_partitions_resumable(df: DataFrame, target: str, part_col: str, load: str | None = None) -> list:
+    """Write ``df`` partitioned by ``part_col``, one value after the other; return the values written.
 
-    A value is finished when its marker exists under ``target/_done``.  The
-    remaining values are written in one job with dynamic partition overwrite,
-    so a partly written partition from an earlier stop is replaced, never
-    appended to.  The distinct partition values (fiscal years) are few.
-    Returns the values written by this call.
+    Each value replaces its partition and is marked as finished for this
+    ``load``.  A load that was stopped goes on under the same name with the values
+    that are left; another name, or none, replaces every value that ``df`` holds and
+    leaves all others as they are.  The distinct values (fiscal years) are few.
     """
     spark = df.sparkSession
-    values = sorted(r[0] for r in df.select(part_col).distinct().collect())
-    todo = [v for v in values if not path_exists(spark, f"{target}/_done/{part_col}={v}")]
-    if todo:
-        (df.where(F.col(part_col).isin(todo)).write.mode("overwrite")
+    values = sorted((r[0] for r in df.select(part_col).distinct().collect()), key=lambda v: (v is not None, v))
+    written = []
+    for value in values:
+        marker = f"{target}/_done/{load or uuid.uuid4().hex}/{part_col}={value}"
+        if path_exists(spark, marker):
+            continue
+        (df.where(F.col(part_col).eqNullSafe(F.lit(value))).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(target))
-        for v in todo:
-            _touch(spark, f"{target}/_done/{part_col}={v}")
-    return todo
+        _touch(spark, marker)
+        written.append(value)
+    return written
 
 
 def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema: StructType | None = None,

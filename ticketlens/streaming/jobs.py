@@ -55,14 +55,14 @@ def _aggregate(spark, grouped: DataFrame, work: str, keys: list[str]) -> DataFra
 
 def ingest_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1,
                   work: str | None = None) -> DataFrame:
-    """Append arriving records, with their parsed issue day, to a table partitioned by fiscal year.
+    """Append arriving records, every column and their parsed issue day, to a table partitioned by fiscal year.
 
     The file sink's commit log keeps every record exactly once across
     retried batches and restarts.
     """
     work = _work(spark, work, "stream-ingest")
     sdf = record_stream(spark, landing, files_per_trigger).withColumn("issue_day", us_date("issue_date"))
-    write_file_table(sdf.select(*INGEST_COLUMNS), f"{work}/table", f"{work}/_checkpoint", ["fiscal_year"])
+    write_file_table(sdf, f"{work}/table", f"{work}/_checkpoint", ["fiscal_year"])
     return spark.read.parquet(f"{work}/table").select(*INGEST_COLUMNS)
 
 
@@ -102,7 +102,7 @@ def enrich_stream(spark: SparkSession, landing: str, base_dir: str, files_per_tr
     t = Tables(spark, base_dir)
     sdf = E.enrich_all(record_stream(spark, landing, files_per_trigger), t.weather, t.schools,
                        t.businesses, t.permits, t.street_suffixes)
-    write_file_table(sdf.select(*ENRICHED_COLUMNS), f"{work}/table", f"{work}/_checkpoint")
+    write_file_table(sdf, f"{work}/table", f"{work}/_checkpoint")
     return spark.read.parquet(f"{work}/table").select(*ENRICHED_COLUMNS)
 
 
