@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import csv
+import datetime
+import math
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from ticketlens.operators.ml import fit_gaussian_nb, kmeans_locations, nb_predict
-from ticketlens.sources.files import write_partitions_resumable
+from pyspark.sql.types import StructType
+
+from ticketlens.operators.ml import (BASE_FEATURES, boosted_trees, fit_gaussian_nb, fold_scores, kmeans_locations,
+                                     nb_predict, walk_forward_logistic)
+from ticketlens.sources.files import convert_csv_files, materialize_if_absent, write_partitions_resumable
 
 
 def test_a_load_resumes_and_a_new_one_replaces_its_years(spark, scratch):
@@ -38,3 +46,57 @@ def test_kmeans_finds_separate_places_or_says_so(spark):
     assert got == [(0.015, 0.0, 4), (5.015, 5.0, 4), (9.015, 0.0, 4)]
     with pytest.raises(RuntimeError):
         kmeans_locations(points.withColumn("lon", F.col("lon") * 3), k=3, max_rounds=1, tol=-1.0)
+
+
+def test_csv_columns_go_by_name_and_finished_files_stay(spark, scratch):
+    """The texts are made up to hold every character that CSV treats in a special way."""
+    schema = StructType.fromDDL("id bigint, note string, at timestamp_ntz")
+    notes = ['a, "b"', "two\nlines", " 007 ", "back\\slash", "nan", "Zoë 東京", ""]
+    at = datetime.datetime(2021, 3, 4, 5, 6, 7, 89)
+    files = {}
+    for name, header in (("2021", ["id", "note", "at"]), ("2022", ["at", "id", "note"])):
+        files[name] = f"{scratch}/{name}.csv"
+        with open(files[name], "w", newline="", encoding="utf-8") as out:
+            writer = csv.DictWriter(out, header, lineterminator="\n")
+            writer.writeheader()
+            writer.writerows({"id": i, "note": n, "at": at.isoformat(" ")} for i, n in enumerate(notes))
+    target = f"{scratch}/table"
+    os.makedirs(f"{target}/2022/stopped")
+    with open(f"{target}/2022/stopped/part-0.parquet", "w") as half:
+        half.write("left by a stopped run")
+    want = sorted((i, n or "", at) for i, n in enumerate(notes)) * 2
+    for _ in range(2):
+        got = convert_csv_files(spark, files, target, schema)
+        assert sorted((r["id"], r["note"] or "", r["at"]) for r in got.collect()) == sorted(want)
+        assert got.where("note IS NULL").count() == 2
+        with open(files["2021"], "w") as gone:  # a finished year is not read again
+            gone.write("id,note,at\n")
+
+
+def test_a_table_is_built_once_and_never_from_a_failed_write(spark, scratch):
+    os.makedirs(f"{scratch}/kept/failed")
+    assert materialize_if_absent(spark.range(3), f"{scratch}/kept").count() == 3
+    assert materialize_if_absent(spark.range(9), f"{scratch}/kept").count() == 3
+
+
+def test_fold_scores_by_hand(spark):
+    scored = spark.createDataFrame([(1, 1, 0.8, 1), (1, 0, 0.6, 1), (2, 1, 1.0, 1)],
+                                   "fold int, label int, probability double, prediction int")
+    got = {r["fold"]: (r["test_days"], r["accuracy"], r["log_loss"]) for r in fold_scores(scored).collect()}
+    first = -(math.log(0.8) + math.log(0.4)) / 2
+    assert got[1] == pytest.approx((2, 0.5, first)) and got[2] == pytest.approx((1, 1.0, 0.0))
+    assert got[None] == pytest.approx((3, 0.75, first / 2))
+    assert fold_scores(scored.where("false")).count() == 0
+
+
+def test_classifiers_separate_warm_busy_days_from_cold_quiet_ones(spark):
+    """Made-up days: every second one is warm and busy."""
+    start = datetime.date(2021, 1, 1)
+    days = spark.createDataFrame([(start + datetime.timedelta(i), i % 2, i) for i in range(60)], "issue_day date, label int, i int")
+    days = days.select("issue_day", "label", "i", *[(F.col("label") * 20.0 + F.col("i") % 3).alias(f) for f in BASE_FEATURES])
+    role = F.when(F.col("i") < 40, "train").otherwise("test").alias("role")
+    folds = days.select(F.lit(1).alias("fold"), "issue_day", role)
+    for scored in (walk_forward_logistic(days, folds), boosted_trees(days.select("*", role))):
+        assert scored.count() == 20
+        assert scored.where("prediction <> label OR abs(probability - label) > 0.4").count() == 0
+    assert walk_forward_logistic(days, folds.where("false")).count() == 0

@@ -100,9 +100,22 @@ def walk_forward_logistic(days: DataFrame, folds: DataFrame, features: list[str]
                              prob.alias("probability"),
                              (prob > 0.5).cast("int").alias("prediction"))
         out = part if out is None else out.unionByName(part)
+    if out is None:
+        return days.sparkSession.createDataFrame(
+            [], "fold int, issue_day date, label int, probability double, prediction int")
     return out
 
 
+def fold_scores(scored: DataFrame) -> DataFrame:
+    """Accuracy and log loss per fold; the row without a fold holds their plain means over the folds."""
+    p = F.least(F.greatest("probability", F.lit(1e-15)), F.lit(1 - 1e-15))
+    folds = scored.groupBy("fold").agg(
+        F.count("*").alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("int")).alias("a"),
+        F.avg(-F.log(F.when(F.col("label") == 1, p).otherwise(1 - p))).alias("l"))
+    return folds.rollup("fold").agg(F.sum("n").alias("test_days"), F.avg("a").alias("accuracy"),
+                                    F.avg("l").alias("log_loss"))
+
+
 # -- gradient-boosted trees -----------------------------------------------------------
 
 def boosted_trees(days: DataFrame, features: list[str] = BASE_FEATURES, rounds: int = 4,

@@ -199,6 +199,11 @@ def walk_forward_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.walk_forward_logistic(feats, D.time_series_folds(feats))
 
 
+def walk_forward_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy and log loss of the walk-forward classifier, for each fold and on average."""
+    return M.fold_scores(walk_forward_logistic(spark, base_dir))
+
+
 def high_volume_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gradient-boosted trees fitted on training days, scored on test days."""
     return M.boosted_trees(_with_roles(spark, base_dir))

@@ -66,12 +66,14 @@ _H = (f"(CASE WHEN {_SFX} = 'P' AND {_H24} < 12 THEN {_H24} + 12 "
 _M = q.digits_or_zero(_M_RAW)
 _DAY = q.us_date("issue_date")
 
-TICKET_TIMES_SQL = f"""
-SELECT summons_number, issue_date, violation_time, {_DAY} AS issue_day,
+ISSUED_AT = f"""
   CASE WHEN {_DAY} IS NULL THEN NULL
        WHEN violation_time IS NULL OR {_T} = 'NAN' THEN CAST({_DAY} AS TIMESTAMP)
        WHEN length({_T}) < 3 OR {_M} > 59 THEN NULL
-       ELSE CAST({_DAY} AS TIMESTAMP) + to_hours({_H}) + to_minutes({_M}) END AS issued_at
+       ELSE CAST({_DAY} AS TIMESTAMP) + to_hours({_H}) + to_minutes({_M}) END"""
+
+TICKET_TIMES_SQL = f"""
+SELECT summons_number, issue_date, violation_time, {_DAY} AS issue_day, {ISSUED_AT} AS issued_at
 FROM summonses"""
 
 _W = "violation_time"

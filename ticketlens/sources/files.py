@@ -49,17 +49,31 @@ def write_partitions_resumable(df: DataFrame, target: str, part_col: str, load:
     return written
 
 
-def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema: StructType | None = None,
-                   max_records_per_file: int = 0) -> DataFrame:
-    """Convert header CSV files to Parquet, every column kept as text unless a schema is given."""
-    reader = spark.read.option("header", True).option("escape", '"')
-    df = reader.schema(schema).csv(src) if schema is not None else reader.option(
-        "inferSchema", False).csv(src)
-    writer = df.write.mode("overwrite")
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.parquet(dst)
-    return spark.read.parquet(dst)
+def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Header CSV as a table of ``schema``, its columns found by their names in the header.
+
+    Text stays as it is, with commas, quotes and line breaks; empty fields are null.  A missing column, or a
+    value that is not of its column's type, is an error.
+    """
+    rows = (spark.read.options(header=True, inferSchema=False, multiLine=True, quote='"', escape='"', lineSep="\n")
+            .csv(path))
+    return rows.select(*[F.nullif(F.col(f"`{f.name}`"), F.lit("")).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def convert_csv_files(spark: SparkSession, files: dict[str, str], target: str, schema: StructType) -> DataFrame:
+    """Convert each named CSV file to a finished part of the Parquet table ``target``; return the table.
+
+    A part that is finished stays as it is.  What a stopped run left unfinished is never
+    read: the file is converted anew into another folder beside it.
+    """
+    def finished(name: str) -> list[str]:
+        fs, pattern = _fs_and_path(spark, f"{target}/{name}/*/_SUCCESS")
+        return sorted(str(found.getPath().getParent()) for found in fs.globStatus(pattern) or [])
+
+    for name, path in files.items():
+        if not finished(name):
+            read_csv_by_name(spark, path, schema).write.parquet(f"{target}/{name}/{uuid.uuid4().hex}")
+    return spark.read.schema(schema).parquet(*[finished(name)[0] for name in files])
 
 
 def write_sorted_csv(df: DataFrame, target: str, order) -> None:
@@ -82,9 +96,15 @@ def read_sorted_csv_positions(spark: SparkSession, target: str) -> DataFrame:
 
 
 def materialize_if_absent(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` only if ``path`` does not exist yet, then read the stored table."""
-    df.write.mode("ignore").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` unless a finished table is stored below ``path``, then read the stored table.
+
+    What a failed write left there is neither read nor removed.
+    """
+    spark = df.sparkSession
+    fs, pattern = _fs_and_path(spark, f"{path}/*/_SUCCESS")
+    if not fs.globStatus(pattern):
+        df.write.parquet(f"{path}/{uuid.uuid4().hex}")
+    return spark.read.parquet(str(fs.globStatus(pattern)[0].getPath().getParent()))
 
 
 SUFFIX_MAP = MapType(StringType(), ArrayType(StringType()))
