@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from ticketlens.operators.ml import (BASE_FEATURES, boosted_trees, fit_gaussian_nb, fold_scores, kmeans_locations,
                                      nb_predict, walk_forward_logistic)
+from ticketlens.plans.enrichment import run_enrich_weather
+from ticketlens.plans.tickets import ingest_records
 from ticketlens.sources.files import convert_csv_files, materialize_if_absent, write_partitions_resumable
 
 
@@ -28,6 +30,17 @@ def test_a_load_resumes_and_a_new_one_replaces_its_years(spark, scratch):
     assert sorted(r["id"] for r in spark.read.parquet(target).collect()) == [1, 2, 3, 4]
 
 
+def test_loads_write_their_reports(spark, data_root, scratch):
+    base = f"{data_root}/sf0.001"
+    repeated = run_enrich_weather(spark, base, f"{scratch}/with-weather")
+    assert repeated.count() > 0 and repeated.where("rows < 2").count() == 0
+    assert spark.read.parquet(f"{scratch}/with-weather-repeated-days").count() == repeated.count()
+    records = spark.read.parquet(f"{base}/summonses.parquet")
+    report = ingest_records(records, f"{scratch}/summonses")
+    assert {r["fiscal_year"]: r["rows"] for r in report.collect()} == {
+        r["fiscal_year"]: r["count"] for r in records.groupBy("fiscal_year").count().collect()}
+
+
 def test_naive_bayes_tells_two_classes_apart(spark):
     days = spark.createDataFrame([(float(i + 50 * (i % 2)), 1.0, i % 2) for i in range(20)], "x double, same double, label int")
     got = days.withColumn("p", nb_predict(fit_gaussian_nb(days, ["x", "same"])))

@@ -29,13 +29,11 @@ def daily_rollup(tickets: DataFrame, weather: DataFrame) -> DataFrame:
                     F.dayofyear("issue_day").alias("day_of_year")))
 
 
-def first_ticket_context(enriched: DataFrame) -> DataFrame:
-    """Per issue day, the context counts of the day's ticket with the smallest number."""
-    ctx = F.struct("schools", "businesses", "events")
-    return (enriched.where(F.col("issue_day").isNotNull())
-            .groupBy(F.col("issue_day").alias("_cday"))
-            .agg(F.min_by(ctx, F.col("summons_number")).alias("_ctx"))
-            .select("_cday", "_ctx.schools", "_ctx.businesses", "_ctx.events"))
+def first_tickets(tickets: DataFrame, columns: list[str]) -> DataFrame:
+    """Per issue day, ``columns`` of the day's ticket with the smallest number."""
+    return (tickets.where(F.col("issue_day").isNotNull()).groupBy("issue_day")
+            .agg(F.min_by(F.struct(*columns), F.col("summons_number")).alias("_first"))
+            .select("issue_day", "_first.*"))
 
 
 def daily_features(daily: DataFrame, period: float = 365.25, threshold: int = 9000,
@@ -97,5 +95,5 @@ def volume_mean_baseline(days: DataFrame) -> DataFrame:
         F.avg(F.when(is_test, F.pow(F.col("num_tix") - F.col("_prediction"), 2))).alias("mse"))
 
 
-__all__ = ["daily_rollup", "first_ticket_context", "daily_features", "split_roles",
+__all__ = ["daily_rollup", "first_tickets", "daily_features", "split_roles",
            "time_series_folds", "volume_mean_baseline", "WEATHER_NUMBERS", "WEATHER_TEXTS"]

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from ..functions.dates import fiscal_year_start, us_date
 from ..functions.places import county_to_borough
-from .common import share_of_max
+from .common import broadcast_if_small, share_of_max
 from .fines import with_fine
 
 
@@ -99,14 +99,14 @@ def issue_date_histogram(tickets: DataFrame) -> DataFrame:
 def large_groups(df: DataFrame, key: str, more_than: int, count_col: str) -> DataFrame:
     """Rows whose non-null ``key`` has more than ``more_than`` rows, with that count.
 
-    The per-key counts are small (one row per key) and joined back by the
-    planner's size-checked strategy.
+    The per-key counts (one row per key) are broadcast if they are few, so rows
+    of a very frequent key stay where they are.
     """
     counts = (df.where(F.col(key).isNotNull()).groupBy(key)
               .agg(F.count(F.lit(1)).alias(count_col))
               .where(F.col(count_col) > more_than)
               .withColumnRenamed(key, "_k"))
-    return df.join(counts, F.col(key) == F.col("_k")).drop("_k")
+    return df.join(broadcast_if_small(counts.cache()), F.col(key) == F.col("_k")).drop("_k")
 
 
 # -- profiles and validation ---------------------------------------------------

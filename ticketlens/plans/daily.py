@@ -48,7 +48,7 @@ def _daily(spark, base_dir) -> DataFrame:
 def _context(spark, base_dir) -> DataFrame:
     t = Tables(spark, base_dir)
     cur = current_tickets(spark, base_dir).withColumn("issue_day", us_date("issue_date"))
-    cur = cur.where(F.col("issue_day").isNotNull())
+    cur = D.first_tickets(cur, ["street_name", "violation_county", "issuer_precinct"])
     from ..functions.places import county_to_borough
     from ..functions.streets import with_street_key
     cur = with_street_key(cur, "street_name", t.street_suffixes).withColumn(
@@ -56,7 +56,7 @@ def _context(spark, base_dir) -> DataFrame:
     cur = E.attach_schools(cur, E.school_counts(t.schools, t.street_suffixes))
     cur = E.attach_businesses(cur, E.active_business_counts(t.businesses, t.street_suffixes))
     cur = E.attach_events(cur, E.permit_counts(t.permits), "issue_day")
-    return D.first_ticket_context(cur)
+    return cur.select(F.col("issue_day").alias("_cday"), "schools", "businesses", "events")
 
 
 def _daily_context(spark, base_dir) -> DataFrame:

@@ -26,16 +26,22 @@ _WEATHER_CTE = """w AS (
 
 
 def _write_and_read(df: DataFrame, label: str) -> DataFrame:
-    target = fresh_dir(df.sparkSession, label)
+    return _written(df, fresh_dir(df.sparkSession, label))
+
+
+def _written(df: DataFrame, target: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(target)
     return df.sparkSession.read.parquet(target)
 
 
 def run_enrich_weather(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
-    """Write the weather-enriched ticket table; return the weather days listed more than once."""
+    """Write the weather-enriched ticket table, and beside it the weather days listed more than once.
+
+    Returns that report, which lies in ``target`` with ``-repeated-days`` added.
+    """
     t = Tables(spark, base_dir)
     E.enrich_weather(t.summonses, t.weather).write.mode("errorifexists").parquet(target)
-    return E.repeated_weather_days(t.weather)
+    return _written(E.repeated_weather_days(t.weather), f"{target.rstrip('/')}-repeated-days")
 
 
 def enrich_weather(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,13 +168,16 @@ def _enriched(spark: SparkSession, base_dir: str, records: DataFrame | None = No
 
 
 def run_enrich_all(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
-    """Write the enriched table (all input columns kept); check row counts; report repeated days."""
+    """Write the enriched table (all input columns kept) and check its row count.
+
+    Returns the weather days listed more than once, written as in :func:`run_enrich_weather`.
+    """
     t = Tables(spark, base_dir)
     _enriched(spark, base_dir).write.mode("errorifexists").parquet(target)
     written, read = spark.read.parquet(target).count(), t.summonses.count()
     if written != read:
         raise RuntimeError(f"enrichment wrote {written} rows for {read} input rows")
-    return E.repeated_weather_days(t.weather)
+    return _written(E.repeated_weather_days(t.weather), f"{target.rstrip('/')}-repeated-days")
 
 
 def enrich_all(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,9 +67,15 @@ GEOCODE_TICKETS_SQL = f"""WITH {_GEO_CTE}
 SELECT summons_number, recorded_at, street_label, house, segment_id, lon, lat FROM geo"""
 
 
+def _places(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Geocoded tickets with only the columns that a count by place needs; nothing is written."""
+    t = Tables(spark, base_dir)
+    return G.geocode(t.summonses.select("street_name", "house_number", *columns), t.street_segments)
+
+
 def density_grid(spark: SparkSession, base_dir: str, cell: float = 0.005) -> DataFrame:
     """Located tickets per square grid cell."""
-    return G.density_grid(geocoded(spark, base_dir), cell)
+    return G.density_grid(_places(spark, base_dir), cell)
 
 
 DENSITY_GRID_SQL = f"""WITH {_GEO_CTE}
@@ -80,7 +86,7 @@ FROM geo WHERE lon IS NOT NULL AND lat IS NOT NULL GROUP BY 1, 2"""
 
 def precinct_density_grid(spark: SparkSession, base_dir: str, cell: float = 0.005) -> DataFrame:
     """Located tickets per issuing precinct and grid cell."""
-    located = geocoded(spark, base_dir).where(F.col("issuer_precinct").isNotNull())
+    located = _places(spark, base_dir, "issuer_precinct").where(F.col("issuer_precinct").isNotNull())
     return G.density_grid(located, cell, by=["issuer_precinct"])
 
 
@@ -113,4 +119,4 @@ def choropleth_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kmeans_ticket_locations(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """k centres of located tickets, each with the number of tickets nearest to it."""
-    return kmeans_locations(geocoded(spark, base_dir), k)
+    return kmeans_locations(_places(spark, base_dir), k)

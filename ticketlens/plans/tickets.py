@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -222,13 +224,17 @@ def ingest_records(records: DataFrame, target: str, load: str | None = None) ->
 
     A stopped load called again under the same ``load`` name keeps its finished years.
 
-    Returns the per-year report: rows and rows whose issue day is null.
+    Returns the per-year report: rows and rows whose issue day is null.  Each call
+    writes its report to a new folder below ``target`` with ``-reports`` added.
     """
     cleaned = cleaned_records(records)
     write_partitions_resumable(cleaned, target, "fiscal_year", load)
     back = records.sparkSession.read.parquet(target)
-    return back.groupBy("fiscal_year").agg(F.count(F.lit(1)).alias("rows"),
-                                           F.count_if(F.col("issue_day").isNull()).alias("null_issue_days"))
+    report = f"{target.rstrip('/')}-reports/{uuid.uuid4().hex[:12]}"
+    back.groupBy("fiscal_year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("issue_day").isNull()).alias("null_issue_days")).write.parquet(report)
+    return records.sparkSession.read.parquet(report)
 
 
 def ingest_summonses(spark: SparkSession, base_dir: str) -> DataFrame:
