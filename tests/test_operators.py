@@ -16,8 +16,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 from ticketlens.operators.rolling import ordered_prefix_sums, rolling_stats, running_mean_trace
 from ticketlens.operators.versions import latest_versions
 from ticketlens.streaming.clusters import evolving_writer
-from ticketlens.streaming.jobs import POINT_LABELS
-from ticketlens.streaming.sinks import read_log, record_stream, run_until_caught_up
+from ticketlens.streaming.jobs import labelled_points
 
 VALUES = StructType([StructField("k", IntegerType()), StructField("t", IntegerType()),
                      StructField("v", LongType())])
@@ -74,32 +73,41 @@ def test_latest_versions_prefers_newest_then_greatest_row(spark):
     assert got == {1: (14, "B"), 2: (21, "A"), 3: (None, None)}
 
 
-def test_evolving_clusters_find_two_dense_places_and_leave_noise(spark, scratch):
-    schema = StructType([StructField("summons_number", LongType()), StructField("recorded_at", TimestampNTZType()),
-                         StructField("lon", DoubleType()), StructField("lat", DoubleType())])
+POINTS = StructType([StructField("summons_number", LongType()), StructField("recorded_at", TimestampNTZType()),
+                     StructField("lon", DoubleType()), StructField("lat", DoubleType())])
+
+
+def _clustered(spark, work, batches) -> pd.DataFrame:
+    """Labels of made-up points ``(day, lon, lat)``, arriving in the given batches."""
+    write = evolving_writer(lambda b: b, 0.003, 5, 30, f"{work}/micro", f"{work}/waiting", f"{work}/points")
+    number = 0
+    for batch_id, points in enumerate(batches):
+        rows = [(number + i, dt.datetime(2022, 1, 1) + dt.timedelta(days=day), lon, lat)
+                for i, (day, lon, lat) in enumerate(points)]
+        number += len(rows)
+        write(spark.createDataFrame(rows, POINTS).coalesce(1), batch_id)
+    labels = labelled_points(spark, work).toPandas().sort_values("summons_number")
+    assert labels["summons_number"].tolist() == list(range(number))
+    return labels
+
+
+def test_evolving_clusters_do_not_depend_on_batch_size(spark, scratch):
     rng = np.random.default_rng(7)
-    t = dt.datetime(2022, 1, 1)
-    landing = f"{scratch}/points"
-    ids = 0
-    for batch in range(3):
-        rows = []
+    points = []
+    for day in range(12):
         for cx, cy in [(-73.98, 40.75), (-73.90, 40.65)]:
-            for dx, dy in rng.normal(0, 0.0004, size=(12, 2)):
-                rows.append((ids, t, float(cx + dx), float(cy + dy)))
-                ids += 1
-        rows.append((ids, t, -74.20 + batch * 0.05, 40.90))  # a lone point far from both places
-        ids += 1
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
-    work = f"{scratch}/work"
-    write = evolving_writer(lambda b: b, 0.003, 5, 1 / 2016, 4, f"{work}/micro", f"{work}/outliers",
-                            f"{work}/points")
-    run_until_caught_up(record_stream(spark, landing, 1, schema).writeStream
-                        .option("checkpointLocation", f"{work}/_checkpoint").foreachBatch(write))
-    labels = read_log(spark, f"{work}/points", POINT_LABELS).toPandas()
-    assert len(labels) == ids
-    placed = labels[labels["cluster"] >= 0]
-    west = placed[placed["lon"] < -73.94]["cluster"].unique()
-    east = placed[placed["lon"] > -73.94]["cluster"].unique()
-    assert len(west) == 1 and len(east) == 1 and west[0] != east[0]
-    assert (labels[labels["lat"] > 40.85]["cluster"] == -1).all()
-    assert len(placed) >= 2 * 12 * 2
+            points += [(day, float(cx + dx), float(cy + dy)) for dx, dy in rng.normal(0, 0.0004, size=(4, 2))]
+        points.append((day, -74.20 + day * 0.05, 40.90))  # a lone point far from both places
+    for parts in (1, 4):
+        size = len(points) // parts
+        labels = _clustered(spark, f"{scratch}/{parts}", [points[i * size:(i + 1) * size] for i in range(parts)])
+        lone = labels["lat"] > 40.85
+        assert (labels[lone]["cluster"] == -1).all() and (labels[~lone]["cluster"] >= 0).all()
+        assert labels[~lone].groupby(labels["lon"] < -73.94)["cluster"].nunique().tolist() == [1, 1]
+        assert labels[~lone]["cluster"].nunique() == 2
+
+
+def test_places_without_new_points_expire(spark, scratch):
+    place, other = (-73.98, 40.75), (-73.90, 40.65)
+    labels = _clustered(spark, scratch, [[(0, *place)] * 7 + [(0, *other)], [(60, *place)], [(61, *other)]])
+    assert (labels["cluster"][:7] >= 0).all() and (labels["cluster"][7:] == -1).all()

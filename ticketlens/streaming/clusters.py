@@ -14,21 +14,20 @@ its old position and its new points.
 ``evolving_clusters`` is a micro-batch form of CEDAS online density
 clustering (Hyde, Angelov and MacKenzie, 2017):
 
-* a point closer than ``radius`` to its nearest micro-cluster joins it: the
-  cluster's count grows and its energy resets to 1; points closer than
-  ``radius / 2`` also pull its centre, weighted by the kernel count;
-* other points go to an outlier buffer; a grid cell of side
-  ``radius / sqrt(2)`` (so all its points lie within ``radius`` of each
-  other) holding more than ``min_neighbours`` buffered points becomes a new
-  micro-cluster at their mean; buffered points expire after
-  ``outlier_batches`` batches;
-* micro-clusters that received no point lose ``decay`` energy per arriving
-  point and are removed below 0;
+* a point closer than ``radius`` to its nearest micro-cluster joins it; points
+  closer than ``radius / 2`` also pull its centre, weighted by the kernel count;
+* other points wait in a buffer; a grid cell of side ``radius / sqrt(2)`` (so all
+  its points lie within ``radius`` of each other) holding more than
+  ``min_neighbours`` waiting points becomes a new micro-cluster at their mean, and
+  every waiting point within ``radius`` of a new micro-cluster joins the nearest;
+* time is that of the records: when a batch begins, micro-clusters without a point,
+  and waiting points, older than ``lifetime`` days before the batch's first record expire;
 * micro-clusters closer than ``1.5 * radius`` are linked; each connected
   component is a macro-cluster labelled by its smallest micro-cluster id,
   which stays stable while that micro-cluster lives;
-* each point is labelled with the macro-cluster of the micro-cluster it
-  joined or formed, or -1 while it is an outlier.
+* a point gets its label, the macro-cluster of its micro-cluster, when it joins
+  one, or -1 when it expires.  Each point is written once; those still waiting are
+  in the buffer's newest snapshot.
 
 Nearest micro-clusters are found by an equi-join on grid cells (each
 micro-cluster is listed in the 3x3 cells around its own), never by pairing
@@ -38,12 +37,13 @@ all points with all clusters.
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 from pyspark.sql.window import Window
 
 from ..operators.common import broadcast_if_small
@@ -110,13 +110,13 @@ def kmeans_writer(locate, k: int, centres_folder: str, seed: int = 42):
 
 MICRO = StructType([StructField("micro_cluster", LongType(), True), StructField("lon", DoubleType(), True),
                     StructField("lat", DoubleType(), True), StructField("kernel", LongType(), True),
-                    StructField("points", LongType(), True), StructField("energy", DoubleType(), True),
+                    StructField("points", LongType(), True), StructField("seen", TimestampNTZType(), True),
                     StructField("cluster", LongType(), True)])
-OUTLIERS = StructType([StructField("summons_number", LongType(), True),
-                       StructField("lon", DoubleType(), True), StructField("lat", DoubleType(), True),
-                       StructField("since", LongType(), True)])
+WAITING = StructType([StructField("summons_number", LongType(), True),
+                      StructField("recorded_at", TimestampNTZType(), True),
+                      StructField("lon", DoubleType(), True), StructField("lat", DoubleType(), True)])
 # New micro-cluster ids: the batch id times this, plus the cell's rank in the batch.
-_ID_STRIDE = 1 << 24
+_ID_STRIDE = 1 << 32
 
 
 def _cells(lon, lat, side: float):
@@ -164,85 +164,85 @@ def _components(micro: DataFrame, link: float) -> DataFrame:
     return micro.drop("cluster").join(labels, "micro_cluster")
 
 
-def evolving_writer(locate, radius: float, min_neighbours: int, decay: float, outlier_batches: int,
-                    micro_folder: str, outlier_folder: str, points_folder: str):
+def _with_nearest(pts: DataFrame, micro: DataFrame, radius: float) -> DataFrame:
+    """Add the nearest micro-cluster within ``radius`` (``_mc``, else null) and its distance ``_d``.
+
+    ``pts`` has a unique ``_pid``.  Candidates come from the 3x3 cells around each micro-cluster.
+    """
+    around = broadcast_if_small(_around(micro, radius).select(
+        F.col("micro_cluster").alias("_mc"), F.col("lon").alias("_mx"), F.col("lat").alias("_my"), "_cx", "_cy"))
+    px, py = _cells(F.col("lon"), F.col("lat"), radius)
+    nearest = (pts.withColumn("_cx", px).withColumn("_cy", py).join(around, ["_cx", "_cy"])
+               .withColumn("_d", _dist(F.col("lon"), F.col("lat"), F.col("_mx"), F.col("_my")))
+               .where(F.col("_d") <= F.lit(radius))
+               .groupBy("_pid").agg(F.min(F.struct("_d", "_mc")).alias("_n")).select("_pid", "_n._d", "_n._mc"))
+    return pts.join(nearest, "_pid", "left")
+
+
+def evolving_writer(locate, radius: float, min_neighbours: int, lifetime: float,
+                    micro_folder: str, waiting_folder: str, points_folder: str):
     """A ``foreachBatch`` function running one micro-batch step of the density clustering."""
     inner = radius / 2.0
     fine = radius / math.sqrt(2.0)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        pts = checkpointed(located_points(locate(batch))
-                           .select("summons_number", "recorded_at", "lon", "lat")
+        pts = checkpointed(located_points(locate(batch)).select(*WAITING.fieldNames())
                            .withColumn("_pid", F.monotonically_increasing_id()))
-        arrived = pts.count()
         micro = snapshot_before(spark, micro_folder, batch_id, MICRO)
         micro = micro if micro is not None else spark.createDataFrame([], MICRO)
-        buffered = snapshot_before(spark, outlier_folder, batch_id, OUTLIERS)
-        buffered = buffered if buffered is not None else spark.createDataFrame([], OUTLIERS)
-
-        # Nearest micro-cluster within the radius, through the 3x3 cells around each cluster.
-        around = broadcast_if_small(_around(micro, radius).select(
-            F.col("micro_cluster").alias("_mc"), F.col("lon").alias("_mx"), F.col("lat").alias("_my"),
-            "_cx", "_cy"))
-        px, py = _cells(F.col("lon"), F.col("lat"), radius)
-        cand = (pts.withColumn("_cx", px).withColumn("_cy", py).join(around, ["_cx", "_cy"])
-                .withColumn("_d", _dist(F.col("lon"), F.col("lat"), F.col("_mx"), F.col("_my")))
-                .where(F.col("_d") < F.lit(radius)))
-        nearest = cand.groupBy("_pid").agg(F.min(F.struct("_d", "_mc")).alias("_n")).select(
-            "_pid", F.col("_n._d").alias("_d"), F.col("_n._mc").alias("_mc"))
-        joined = checkpointed(pts.join(nearest, "_pid", "left"))
-
-        hits = joined.where(F.col("_mc").isNotNull()).groupBy("_mc").agg(
-            F.count(F.lit(1)).alias("_hits"),
-            F.count_if(F.col("_d") < F.lit(inner)).alias("_in"),
-            F.sum(F.when(F.col("_d") < F.lit(inner), F.col("lon"))).alias("_sx"),
-            F.sum(F.when(F.col("_d") < F.lit(inner), F.col("lat"))).alias("_sy"))
-        m = micro.join(hits.withColumnRenamed("_mc", "micro_cluster"), "micro_cluster", "left")
-        k, n_in = F.col("kernel").cast("double"), F.coalesce(F.col("_in"), F.lit(0)).cast("double")
-        moved = n_in > 0
-        updated = m.select(
+        waiting = snapshot_before(spark, waiting_folder, batch_id, WAITING)
+        waiting = waiting if waiting is not None else spark.createDataFrame([], WAITING)
+        begin = pts.agg(F.min("recorded_at")).first()[0]
+        oldest = F.lit(begin - timedelta(days=lifetime) if begin else None).cast("timestamp_ntz")
+        micro = micro.where(~F.coalesce(F.col("seen") < oldest, F.lit(False)))
+        expired = F.coalesce(F.col("recorded_at") < oldest, F.lit(False))
+
+        joined = checkpointed(_with_nearest(pts, micro, radius))
+        near = F.col("_d") < F.lit(inner)
+        hits = joined.where(F.col("_mc").isNotNull()).groupBy(F.col("_mc").alias("micro_cluster")).agg(
+            F.count(F.lit(1)).alias("_hits"), F.count_if(near).alias("_in"), F.max("recorded_at").alias("_seen"),
+            F.sum(F.when(near, F.col("lon"))).alias("_sx"), F.sum(F.when(near, F.col("lat"))).alias("_sy"))
+        k, n_in = F.col("kernel").cast("double"), F.col("_in").cast("double")
+        moved = F.col("_in") > 0
+        updated = micro.join(hits, "micro_cluster", "left").select(
             "micro_cluster",
             F.when(moved, (F.col("lon") * k + F.col("_sx")) / (k + n_in)).otherwise(F.col("lon")).alias("lon"),
             F.when(moved, (F.col("lat") * k + F.col("_sy")) / (k + n_in)).otherwise(F.col("lat")).alias("lat"),
-            (F.col("kernel") + F.coalesce(F.col("_in"), F.lit(0))).alias("kernel"),
-            (F.col("points") + F.coalesce(F.col("_hits"), F.lit(0))).alias("points"),
-            F.when(F.col("_hits") > 0, F.lit(1.0))
-             .otherwise(F.col("energy") - F.lit(decay * arrived)).alias("energy"),
-            F.col("cluster"))
-        survivors = updated.where(F.col("energy") >= 0)
-
-        # Outliers: new ones join the buffer; dense fine cells become micro-clusters.
-        fresh = joined.where(F.col("_mc").isNull()).select(
-            "summons_number", "lon", "lat", F.lit(batch_id).cast("long").alias("since"))
-        pool = buffered.where(F.col("since") > F.lit(batch_id - outlier_batches)).unionByName(fresh)
+            (F.col("kernel") + F.coalesce("_in", F.lit(0))).alias("kernel"),
+            (F.col("points") + F.coalesce("_hits", F.lit(0))).alias("points"),
+            F.greatest("seen", "_seen").alias("seen"), "cluster")
+
+        # Dense cells of waiting points become micro-clusters, which take all waiting points around them.
+        pool = checkpointed(waiting.where(~expired)
+                            .unionByName(joined.where(F.col("_mc").isNull()).select(*WAITING.fieldNames()))
+                            .withColumn("_pid", F.monotonically_increasing_id()))
         fx, fy = _cells(F.col("lon"), F.col("lat"), fine)
-        pool = checkpointed(pool.withColumn("_fx", fx).withColumn("_fy", fy))
-        dense = (pool.groupBy("_fx", "_fy").agg(F.count(F.lit(1)).alias("_k"), F.avg("lon").alias("lon"),
-                                                F.avg("lat").alias("lat"))
+        dense = (pool.groupBy(fx.alias("_fx"), fy.alias("_fy"))
+                 .agg(F.count(F.lit(1)).alias("_k"), F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))
                  .where(F.col("_k") > F.lit(min_neighbours)))
         rank = F.row_number().over(Window.orderBy("_fx", "_fy"))
-        born = checkpointed(dense.select(
-            "_fx", "_fy", (F.lit(batch_id * _ID_STRIDE) + rank).cast("long").alias("micro_cluster"),
-            "lon", "lat", F.col("_k").alias("kernel"), F.col("_k").alias("points")))
-        new_micro = born.select("micro_cluster", "lon", "lat", "kernel", "points", F.lit(1.0).alias("energy"),
-                                F.col("micro_cluster").alias("cluster"))
-        live = _components(survivors.unionByName(new_micro), 1.5 * radius)
-        live = checkpointed(live.select(*MICRO.fieldNames()))
+        born = checkpointed(dense.select((F.lit(batch_id * _ID_STRIDE) + rank).cast("long").alias("micro_cluster"),
+                                         "lon", "lat"))
+        pool = checkpointed(_with_nearest(pool, born, radius))
+        taken = pool.where(F.col("_mc").isNotNull())
+        new_micro = born.join(taken.groupBy(F.col("_mc").alias("micro_cluster")).agg(
+            F.count(F.lit(1)).alias("kernel"), F.max("recorded_at").alias("seen")), "micro_cluster").select(
+            "micro_cluster", "lon", "lat", "kernel", F.col("kernel").alias("points"), "seen",
+            F.col("micro_cluster").alias("cluster"))
+        live = checkpointed(_components(updated.unionByName(new_micro), 1.5 * radius).select(*MICRO.fieldNames()))
         write_batch(live, micro_folder, batch_id)
-        left = pool.join(born.select("_fx", "_fy"), ["_fx", "_fy"], "left_anti")
-        write_batch(left.select(*OUTLIERS.fieldNames()), outlier_folder, batch_id)
-
-        # Labels: the macro-cluster of the joined or newly formed micro-cluster, else -1.
-        labels = broadcast_if_small(live.select(F.col("micro_cluster").alias("_lm"),
-                                                F.col("cluster").alias("_lc")))
-        cells = broadcast_if_small(born.select("_fx", "_fy", F.col("micro_cluster").alias("_bm")))
-        out = (joined.withColumn("_fx", fx).withColumn("_fy", fy)
-               .join(cells, ["_fx", "_fy"], "left")
-               .withColumn("micro_cluster", F.coalesce(F.col("_mc"), F.col("_bm")))
-               .join(labels, F.col("micro_cluster") == F.col("_lm"), "left")
-               .select("summons_number", "recorded_at", "lon", "lat", "micro_cluster",
-                       F.coalesce(F.col("_lc"), F.lit(-1).cast("long")).alias("cluster")))
-        write_batch(out, points_folder, batch_id)
+        write_batch(pool.where(F.col("_mc").isNull()).select(*WAITING.fieldNames()), waiting_folder, batch_id)
+
+        labels = broadcast_if_small(live.select(F.col("micro_cluster").alias("_mc"), "cluster"))
+        placed = joined.where(F.col("_mc").isNotNull()).unionByName(taken).join(labels, "_mc")
+        out = placed.select(*WAITING.fieldNames(), F.col("_mc").alias("micro_cluster"), "cluster")
+        write_batch(out.unionByName(unplaced(waiting.where(expired))), points_folder, batch_id)
 
     return write
+
+
+def unplaced(waiting: DataFrame) -> DataFrame:
+    """Waiting points as labelled ones, without a micro-cluster and with the label -1."""
+    return waiting.select(*WAITING.fieldNames(), F.lit(None).cast("long").alias("micro_cluster"),
+                          F.lit(-1).cast("long").alias("cluster"))

@@ -24,9 +24,9 @@ from ..operators.versions import latest_versions
 from ..session import fresh_dir
 from ..sources.tables import Tables
 from . import running as R
-from .clusters import CENTRES, MICRO, evolving_writer, kmeans_writer
+from .clusters import CENTRES, MICRO, WAITING, evolving_writer, kmeans_writer, unplaced
 from .fold import fold_stream, moments_step
-from .sinks import (aggregate_stream, batch_writer, current_aggregate, read_log, record_stream,
+from .sinks import (aggregate_stream, batch_ids, batch_writer, current_aggregate, read_log, record_stream,
                     run_until_caught_up, write_file_table)
 from .trace import trace_writer
 
@@ -239,15 +239,25 @@ POINT_LABELS = StructType([StructField("summons_number", LongType(), True),
 
 
 def evolving_clusters_stream(spark: SparkSession, landing: str, base_dir: str, radius: float = 0.005,
-                             min_neighbours: int = 5, decay: float = 1 / 2016, outlier_batches: int = 4,
-                             files_per_trigger: int = 1, work: str | None = None) -> DataFrame:
-    """Online density clusters of ticket locations; returns every located record with its labels."""
+                             min_neighbours: int = 5, lifetime: float = 90, files_per_trigger: int = 1,
+                             work: str | None = None) -> DataFrame:
+    """Online density clusters of ticket locations; returns every located record with its labels.
+
+    Places without a ticket for ``lifetime`` days stop being clusters.
+    """
     work = _work(spark, work, "stream-clusters")
     sdf = record_stream(spark, landing, files_per_trigger)
-    write = evolving_writer(_locator(spark, base_dir), radius, min_neighbours, decay, outlier_batches,
-                            f"{work}/micro", f"{work}/outliers", f"{work}/points")
+    write = evolving_writer(_locator(spark, base_dir), radius, min_neighbours, lifetime,
+                            f"{work}/micro", f"{work}/waiting", f"{work}/points")
     run_until_caught_up(sdf.writeStream.option("checkpointLocation", f"{work}/_checkpoint").foreachBatch(write))
-    return read_log(spark, f"{work}/points", POINT_LABELS).drop("batch")
+    return labelled_points(spark, work)
+
+
+def labelled_points(spark: SparkSession, work: str) -> DataFrame:
+    """Every point of an evolving-clusters job once; those still waiting for neighbours have the label -1."""
+    waiting = read_log(spark, f"{work}/waiting", WAITING)
+    newest = waiting.where(F.col("batch") == F.lit(max(batch_ids(spark, f"{work}/waiting"), default=-1)))
+    return read_log(spark, f"{work}/points", POINT_LABELS).drop("batch").unionByName(unplaced(newest))
 
 
 def micro_clusters(spark: SparkSession, work: str) -> DataFrame:
