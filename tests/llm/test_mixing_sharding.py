@@ -31,6 +31,23 @@ def test_budget_is_met_as_well_as_possible():
         assert sizes @ taken == best
 
 
+@pytest.mark.parametrize("copies", [1, 40, 4000])
+def test_short_and_long_documents_give_the_same_share(copies):
+    sizes = np.arange(20, 501)
+    counts = np.full(len(sizes), copies)
+    for share in (0.1, 0.36, 0.9):
+        budget = round(share * int(sizes @ counts))
+        taken = fit_budget(sizes, counts, budget, seed=5)
+        assert sizes @ taken == budget
+        for part in np.array_split(np.arange(len(sizes)), 4):
+            assert taken[part].sum() == pytest.approx(share * counts[part].sum(), abs=12)
+
+
+def test_documents_beyond_the_budget_do_not_change_the_shares():
+    taken = fit_budget(np.array([3, 50, 500, 10_000_000]), np.array([1000, 1000, 2000, 2]), 100_000)
+    assert taken[3] == 0 and taken[:3] == pytest.approx([95, 95, 190], abs=20)
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i, "hot" if i % 3 else f"s{i % 9}", 1 + i * i % 97, "clash") for i in range(600)]

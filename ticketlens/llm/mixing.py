@@ -28,46 +28,81 @@ def share_targets(sizes: list[int], weights: list[float], total: float, most: fl
     return targets
 
 
-def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each size to take so that their sizes add up to ``budget``, or as near below as they can.
+def _even_share(sizes: np.ndarray, counts: np.ndarray, budget: int, room: int, start: float) -> np.ndarray:
+    """How many documents of each size to take so that every length gives the same share and about ``room`` remains.
 
-    Every size first gives its proportional share, rounded down, and larger
-    documents follow, until about ``ROOM`` remains (all of a small budget).  The
-    remaining budget is met by bounded-knapsack dynamic programming: a bit set of
-    reachable sums, in which each sum remembers the size and number of documents
-    that first reached it.
+    Sizes go from large to small.  Fractions of documents are carried to the next size,
+    from ``start`` on, so rare sizes have their part too.  A document too large for the
+    room to make up for it changes the share of all smaller ones.
     """
-    total = int(sizes @ counts)
-    if budget >= total:
-        return counts.copy()
-    bulk = max(0, budget - ROOM)
-    taken = np.array([int(c) * bulk // total for c in counts], np.int64)
-    left = budget - int(sizes @ taken)
+    taken = np.zeros(len(sizes), np.int64)
+    rest, left, owed, larger = int(sizes @ counts), budget, start, room
     for i in np.argsort(-sizes, kind="stable"):
-        if sizes[i] and left > ROOM:
-            more = min(int(counts[i] - taken[i]), (left - ROOM) // int(sizes[i]))
-            taken[i] += more
-            left -= more * int(sizes[i])
+        size, n = int(sizes[i]), int(counts[i])
+        if not size:
+            break
+        if 2 * larger >= room:
+            share = min(1.0, max(0, left - room) / rest)
+        larger = size
+        rest -= n * size
+        owed += n * share
+        least = -(-max(0, left - room - rest) // size)  # what smaller documents cannot fill
+        taken[i] = min(max(int(owed), least), n, left // size)
+        owed = max(0.0, owed - taken[i]) % 1
+        left -= int(taken[i]) * size
+    return taken
+
+
+def _fill(sizes: np.ndarray, spare: np.ndarray, left: int, order: np.ndarray) -> np.ndarray:
+    """Spare documents of each size whose sizes add up to ``left``, or as near below as they can.
+
+    Bounded-knapsack dynamic programming: a bit set of reachable sums, in which each
+    sum remembers the size and number of documents that first reached it.
+    """
+    more = np.zeros(len(sizes), np.int64)
     reached, found = 1, {0: None}
-    mask = (1 << (left + 1)) - 1
-    for i in np.flatnonzero((counts > taken) & (sizes > 0) & (sizes <= left)):
-        spare, step = int(counts[i] - taken[i]), 1
-        while spare and not reached >> left & 1:
-            step = min(step, spare)
-            new = (reached << (step * int(sizes[i]))) & mask & ~reached
+    for i in order[((spare > 0) & (sizes > 0) & (sizes <= left))[order]]:
+        still, step = int(spare[i]), 1
+        while still and not reached >> left & 1:
+            step = min(step, still)
+            new = (reached << (step * int(sizes[i]))) & ((1 << (left + 1)) - 1) & ~reached
             if new:
                 raw = np.frombuffer(new.to_bytes(left // 8 + 1, "little"), np.uint8)
                 found |= dict.fromkeys(np.flatnonzero(np.unpackbits(raw, bitorder="little")).tolist(), (i, step))
                 reached |= new
-            spare, step = spare - step, 2 * step
+            still, step = still - step, 2 * step
         if reached >> left & 1:
             break
     at = reached.bit_length() - 1
     while found[at]:
         i, step = found[at]
-        taken[i] += step
+        more[i] += step
         at -= step * int(sizes[i])
-    return taken
+    return more
+
+
+def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
+    """How many documents of each size to take so that their sizes add up to ``budget``, or as near below as they can.
+
+    Every length gives its proportional share, whatever the budget.  Only the room of
+    about two documents is left for an exact fit, which tries the sizes in a seeded
+    order.  Where that misses the budget, the room is doubled, up to ``ROOM``, and the
+    evenest of the best fits is taken.
+    """
+    if budget >= int(sizes @ counts):
+        return counts.copy()
+    drawn = np.random.default_rng(seed % 2**32)
+    start, order = drawn.random(), drawn.permutation(len(sizes))
+    most = min(budget, ROOM)
+    room, best, fit = min(2 * int(sizes[sizes <= budget].max(initial=1)), most), -1, counts
+    while True:
+        taken = _even_share(sizes, counts, budget, room, start if room < budget else 0.0)
+        taken += _fill(sizes, counts - taken, budget - int(sizes @ taken), order)
+        if int(sizes @ taken) > best:
+            best, fit = int(sizes @ taken), taken
+        if best == budget or room == most:
+            return fit
+        room = min(2 * room, most)
 
 
 def mix_sources(docs: DataFrame, weight, total_share: float = 1.0, seed: int = 0, size: str = "size",
@@ -105,7 +140,7 @@ def mix_sources(docs: DataFrame, weight, total_share: float = 1.0, seed: int = 0
         name = group["source"].iloc[0]
         n, target = known[None if pd.isna(name) else name]
         whole = min(int(target // n), MOST_REPEATS) if n else 1
-        take = fit_budget(group["size"].to_numpy(), group["n"].to_numpy(), round(target - whole * n))
+        take = fit_budget(group["size"].to_numpy(), group["n"].to_numpy(), round(target - whole * n), seed)
         return pd.DataFrame({"source": group["source"], "size": group["size"], "take": take, "whole": whole,
                              "source_size": n, "target": target})
 
