@@ -111,3 +111,11 @@ def test_places_without_new_points_expire(spark, scratch):
     place, other = (-73.98, 40.75), (-73.90, 40.65)
     labels = _clustered(spark, scratch, [[(0, *place)] * 7 + [(0, *other)], [(60, *place)], [(61, *other)]])
     assert (labels["cluster"][:7] >= 0).all() and (labels["cluster"][7:] == -1).all()
+
+
+def test_a_silent_gap_ends_a_place_however_the_batches_are_cut(spark, scratch):
+    place, rare = (-73.98, 40.75), (-73.90, 40.65)
+    before, after = [(0, *place)] * 7 + [(0, *rare)] * 3, [(200, *place)] * 3 + [(200, *rare)] * 3
+    for name, batches in (("long", [before + after]), ("short", [before, after])):
+        labels = _clustered(spark, f"{scratch}/{name}", batches)
+        assert (labels["cluster"][:7] >= 0).all() and (labels["cluster"][7:] == -1).all()

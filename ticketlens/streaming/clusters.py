@@ -20,8 +20,9 @@ clustering (Hyde, Angelov and MacKenzie, 2017):
   its points lie within ``radius`` of each other) holding more than
   ``min_neighbours`` waiting points becomes a new micro-cluster at their mean, and
   every waiting point within ``radius`` of a new micro-cluster joins the nearest;
-* time is that of the records: when a batch begins, micro-clusters without a point,
-  and waiting points, older than ``lifetime`` days before the batch's first record expire;
+* time is that of the records: a batch is taken in periods of a third of ``lifetime``, and
+  before each, micro-clusters without a point, and waiting points, older than ``lifetime``
+  days before the period's first record expire, however long the batch is;
 * micro-clusters closer than ``1.5 * radius`` are linked; each connected
   component is a macro-cluster labelled by its smallest micro-cluster id,
   which stays stable while that micro-cluster lives;
@@ -115,7 +116,7 @@ MICRO = StructType([StructField("micro_cluster", LongType(), True), StructField(
 WAITING = StructType([StructField("summons_number", LongType(), True),
                       StructField("recorded_at", TimestampNTZType(), True),
                       StructField("lon", DoubleType(), True), StructField("lat", DoubleType(), True)])
-# New micro-cluster ids: the batch id times this, plus the cell's rank in the batch.
+# New micro-cluster ids: the batch id times this, plus the micro-cluster's number in the batch.
 _ID_STRIDE = 1 << 32
 
 
@@ -181,19 +182,12 @@ def _with_nearest(pts: DataFrame, micro: DataFrame, radius: float) -> DataFrame:
 
 def evolving_writer(locate, radius: float, min_neighbours: int, lifetime: float,
                     micro_folder: str, waiting_folder: str, points_folder: str):
-    """A ``foreachBatch`` function running one micro-batch step of the density clustering."""
+    """A ``foreachBatch`` function running the density clustering over each micro-batch, period by period."""
     inner = radius / 2.0
     fine = radius / math.sqrt(2.0)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        pts = checkpointed(located_points(locate(batch)).select(*WAITING.fieldNames())
-                           .withColumn("_pid", F.monotonically_increasing_id()))
-        micro = snapshot_before(spark, micro_folder, batch_id, MICRO)
-        micro = micro if micro is not None else spark.createDataFrame([], MICRO)
-        waiting = snapshot_before(spark, waiting_folder, batch_id, WAITING)
-        waiting = waiting if waiting is not None else spark.createDataFrame([], WAITING)
-        begin = pts.agg(F.min("recorded_at")).first()[0]
+    def step(pts: DataFrame, begin, micro: DataFrame, waiting: DataFrame, last_id: int):
+        """Take one period's points; return micro-clusters, waiting points, labelled points and the last id given."""
         oldest = F.lit(begin - timedelta(days=lifetime) if begin else None).cast("timestamp_ntz")
         micro = micro.where(~F.coalesce(F.col("seen") < oldest, F.lit(False)))
         expired = F.coalesce(F.col("recorded_at") < oldest, F.lit(False))
@@ -222,7 +216,7 @@ def evolving_writer(locate, radius: float, min_neighbours: int, lifetime: float,
                  .agg(F.count(F.lit(1)).alias("_k"), F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))
                  .where(F.col("_k") > F.lit(min_neighbours)))
         rank = F.row_number().over(Window.orderBy("_fx", "_fy"))
-        born = checkpointed(dense.select((F.lit(batch_id * _ID_STRIDE) + rank).cast("long").alias("micro_cluster"),
+        born = checkpointed(dense.select((F.lit(last_id) + rank).cast("long").alias("micro_cluster"),
                                          "lon", "lat"))
         pool = checkpointed(_with_nearest(pool, born, radius))
         taken = pool.where(F.col("_mc").isNotNull())
@@ -231,13 +225,30 @@ def evolving_writer(locate, radius: float, min_neighbours: int, lifetime: float,
             "micro_cluster", "lon", "lat", "kernel", F.col("kernel").alias("points"), "seen",
             F.col("micro_cluster").alias("cluster"))
         live = checkpointed(_components(updated.unionByName(new_micro), 1.5 * radius).select(*MICRO.fieldNames()))
-        write_batch(live, micro_folder, batch_id)
-        write_batch(pool.where(F.col("_mc").isNull()).select(*WAITING.fieldNames()), waiting_folder, batch_id)
-
         labels = broadcast_if_small(live.select(F.col("micro_cluster").alias("_mc"), "cluster"))
         placed = joined.where(F.col("_mc").isNotNull()).unionByName(taken).join(labels, "_mc")
         out = placed.select(*WAITING.fieldNames(), F.col("_mc").alias("micro_cluster"), "cluster")
-        write_batch(out.unionByName(unplaced(waiting.where(expired))), points_folder, batch_id)
+        return (live, pool.where(F.col("_mc").isNull()).select(*WAITING.fieldNames()),
+                out.unionByName(unplaced(waiting.where(expired))), last_id + born.count())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        period = F.floor(F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', recorded_at)")
+                         / F.lit(lifetime * 86_400e6 / 3))
+        pts = checkpointed(located_points(locate(batch)).select(*WAITING.fieldNames(), period.alias("_period"))
+                           .withColumn("_pid", F.monotonically_increasing_id()))
+        micro = snapshot_before(spark, micro_folder, batch_id, MICRO)
+        micro = micro if micro is not None else spark.createDataFrame([], MICRO)
+        waiting = snapshot_before(spark, waiting_folder, batch_id, WAITING)
+        waiting = waiting if waiting is not None else spark.createDataFrame([], WAITING)
+        out, last_id = unplaced(spark.createDataFrame([], WAITING)), batch_id * _ID_STRIDE
+        for number, begin in pts.groupBy("_period").agg(F.min("recorded_at")).sort("_period").collect():
+            now = pts.where(F.col("_period").eqNullSafe(F.lit(number))).drop("_period")
+            micro, waiting, labelled, last_id = step(now, begin, micro, waiting, last_id)
+            out = out.unionByName(labelled)
+        write_batch(micro, micro_folder, batch_id)
+        write_batch(waiting, waiting_folder, batch_id)
+        write_batch(out, points_folder, batch_id)
 
     return write
 
