@@ -53,14 +53,16 @@ def _even_share(sizes: np.ndarray, counts: np.ndarray, budget: int, room: int, s
     return taken
 
 
-def _fill(sizes: np.ndarray, spare: np.ndarray, left: int, order: np.ndarray) -> np.ndarray:
+def _fill(sizes: np.ndarray, spare: np.ndarray, left: int) -> np.ndarray:
     """Spare documents of each size whose sizes add up to ``left``, or as near below as they can.
 
     Bounded-knapsack dynamic programming: a bit set of reachable sums, in which each
-    sum remembers the size and number of documents that first reached it.
+    sum remembers the size and number of documents that first reached it.  Sizes go from
+    large to small, so few documents are added.
     """
     more = np.zeros(len(sizes), np.int64)
     reached, found = 1, {0: None}
+    order = np.argsort(-sizes, kind="stable")
     for i in order[((spare > 0) & (sizes > 0) & (sizes <= left))[order]]:
         still, step = int(spare[i]), 1
         while still and not reached >> left & 1:
@@ -85,19 +87,17 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0
     """How many documents of each size to take so that their sizes add up to ``budget``, or as near below as they can.
 
     Every length gives its proportional share, whatever the budget.  Only the room of
-    about two documents is left for an exact fit, which tries the sizes in a seeded
-    order.  Where that misses the budget, the room is doubled, up to ``ROOM``, and the
-    evenest of the best fits is taken.
+    about two documents is left for an exact fit.  Where that misses the budget, the room
+    is doubled, up to ``ROOM``, and the evenest of the best fits is taken.
     """
     if budget >= int(sizes @ counts):
         return counts.copy()
-    drawn = np.random.default_rng(seed % 2**32)
-    start, order = drawn.random(), drawn.permutation(len(sizes))
+    start = np.random.default_rng(seed % 2**32).random()
     most = min(budget, ROOM)
     room, best, fit = min(2 * int(sizes[sizes <= budget].max(initial=1)), most), -1, counts
     while True:
         taken = _even_share(sizes, counts, budget, room, start if room < budget else 0.0)
-        taken += _fill(sizes, counts - taken, budget - int(sizes @ taken), order)
+        taken += _fill(sizes, counts - taken, budget - int(sizes @ taken))
         if int(sizes @ taken) > best:
             best, fit = int(sizes @ taken), taken
         if best == budget or room == most:

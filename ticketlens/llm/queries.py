@@ -16,8 +16,11 @@ from .mixing import mix_sources
 from .near_duplicates import label_near_duplicates
 from .neighbours import nearest_neighbours
 from .packing import pack_sequences
+from .pieces import decode_pieces, encode_pieces
 from .quality import learn_quality, score_quality
 from .rules import apply_rules, learn_rules
+from .runs import find_runs
+from .search import build_index, search_index
 from .sharding import interleave_shards
 from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
@@ -25,6 +28,7 @@ from .tokenizer import load_tokenizer
 from .words import bounded_sample
 
 BYTE_BPE = "byte_bpe_50k.json"
+PIECE_BPE = "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,6 +39,10 @@ def byte_bpe():
     return load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_BPE))
 
 
+def piece_bpe():
+    return load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_BPE))
+
+
 def token_id_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all documents as packed token-id files, read them back and report each document's place and checksum."""
     path = fresh_dir(spark, "token-files")
@@ -120,3 +128,57 @@ def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 10 nearest vectors found for every embedding whose id is divisible by 100."""
     vectors = spark.read.parquet(f"{base_dir.rstrip('/')}/embeddings.parquet")
     return nearest_neighbours(vectors, "vec_id % 100 = 0", k=10)
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the one with most repeats, and checksums of all runs and of the rest."""
+    found = find_runs(docs)
+    runs = F.col("runs")
+    # Runs go by start, then period, so the first of equals stays.
+    most = F.aggregate(runs, F.get(runs, 0), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform(runs, lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size(runs).cast("long").alias("n_runs"), most.alias("most"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 best documents for every benchmark item, from an index of all documents."""
+    path = fresh_dir(spark, "text-index")
+    build_index(documents(spark, base_dir), path)
+    return search_index(spark, path, spark.read.parquet(f"{base_dir.rstrip('/')}/benchmark.parquet"), k=20)
+
+
+# The same ranking as one DuckDB statement.
+RANKED_DOCUMENTS_SQL = r"""
+WITH texts AS (
+  SELECT 'd' AS kind, doc_id AS id, text FROM documents UNION ALL SELECT 'q', item_id, text FROM benchmark),
+words AS (
+  SELECT kind, id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts),
+counts AS (SELECT kind, id, term, count(*) AS tf FROM words GROUP BY ALL),
+lengths AS (SELECT id AS doc_id, sum(tf)::BIGINT AS n FROM counts WHERE kind = 'd' GROUP BY id),
+total AS (SELECT count(*) AS docs, sum(n)::BIGINT AS terms FROM lengths),
+normal AS (SELECT doc_id, 75 + (25 * n * docs) // terms AS m FROM lengths, total),
+weights AS (SELECT term, floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+  FROM counts, total WHERE kind = 'd' GROUP BY term, docs),
+scores AS (
+  SELECT q.id AS item_id, doc_id, sum(q.tf * w * ((1000000000 * d.tf) // (1000 * d.tf + 12 * m)))::BIGINT AS score
+  FROM counts q JOIN weights USING (term) JOIN counts d ON d.kind = 'd' AND d.term = q.term JOIN normal ON doc_id = d.id
+  WHERE q.kind = 'q' GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 20"""
+
+
+def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and checksum of every document's SentencePiece ids, and the checksum of the text they decode to."""
+    file = piece_bpe()
+    coded = decode_pieces(encode_pieces(documents(spark, base_dir), file), file)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BATCH_CHARS = 8_000_000
+BATCH_CHARS = 1_000_000
 
 
 def text_batches(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
