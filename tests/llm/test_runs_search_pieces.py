@@ -139,6 +139,8 @@ def test_piece_columns(spark, library):
     file = load_tokenizer(MODEL)
     coded = decode_pieces(encode_pieces(docs.repartition(3), file), file)
     assert coded.columns == ["doc_id", "text", "ids", "decoded"]
+    at_once = encode_pieces(docs, file, decoded="decoded")
+    assert sorted(map(str, at_once.collect())) == sorted(map(str, coded.collect()))
     for row in coded.collect():
         assert row["ids"] == library.encode(row["text"] or "") and row["decoded"] == library.decode(row["ids"])
     assert encode_pieces(docs.limit(0), file).count() == 0

@@ -4,8 +4,7 @@ Merge-type models join the neighbouring symbols whose union has the best score,
 again and again.  The same ids are found from left to right: an Aho-Corasick
 automaton lists the longest piece at every position, a piece may follow another only if
 merging the two texts anew gives just these two pieces, and where nothing fits, the search
-goes back to a shorter piece.  A bit field keeps the positions from which it failed, so
-none is tried twice.
+goes back to a shorter piece.  A field of failed positions keeps any from being tried twice.
 """
 
 from __future__ import annotations
@@ -25,8 +24,9 @@ from pyspark.sql import functions as F
 from .tokenizer import SAFE_CUT, TokenizerFile
 
 SPACE = "▁"  # stands for a space in pieces
+LETTER, OTHER = r"[^\W\d_¹²³]", r"[\W\d_¹²³]"
 SEGMENT_CHARS = 1_000_000
-REMEMBERED = 1_000_000  # chunks and pairs of pieces
+REMEMBERED = 500_000  # chunks and pairs of pieces
 
 
 def _each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -64,9 +64,16 @@ class PieceModel:
         for i, p in enumerate(model.pieces):
             if p.type == kinds.UNKNOWN:
                 self.surface[i] = (model.trainer_spec.unk_surface or " ⁇ ").encode()
-        # Blanks that no piece holds end a chunk, as a space begins one.
+        if "\n" in self.ids:
+            raise ValueError(f"{file.name} has pieces with line breaks")
+        # A chunk begins with its spaces.  Blanks that no piece holds stand alone, and letters are kept
+        # apart from other characters where no piece has both.
         apart = "".join(c for c in "\t\n\v\f\r" if c not in self.ids)
-        self.chunk = re.compile(f"[{apart}]| *[^ {apart}]+| +" if apart else " *[^ ]+| +")
+        mixed = re.compile(f"{LETTER}{OTHER}|(?!{SPACE}){OTHER}{LETTER}")
+        if any(map(mixed.search, self.ids)):
+            self.chunk = re.compile(f"[{apart}]| *[^ {apart}]+| +")
+        else:
+            self.chunk = re.compile(f" *{LETTER}+|[{apart}]| *(?:(?![ {apart}]){OTHER})+| +")
         self.found = ahocorasick.Automaton()
         for piece, i in self.ids.items():
             self.found.add_word(piece, (len(piece) - 1, i))
@@ -76,7 +83,9 @@ class PieceModel:
         by_score = sorted(self.ids, key=lambda piece: -self.scores[self.ids[piece]])
         self.rank = {piece: place for place, piece in enumerate(by_score)}
         self.fitting: dict[int, bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.sizes = list(map(len, self.pieces))
+        self.blanks = {c: np.array([self.bytes[b] for b in c.encode()], "<i4").tobytes() for c in apart}
+        self.known = dict(self.blanks)
 
     def merge(self, text: str) -> list[int]:
         """Ids of a short text by merging the best pair of neighbours, the first of equals, until none is left."""
@@ -100,43 +109,40 @@ class PieceModel:
         self.fitting[before * len(self.pieces) + piece] = fits
         return fits
 
-    def _search(self, longest: list[int]) -> list[int]:
-        """The only sequence of fitting pieces over a stretch, given the longest piece at each position."""
-        fitting, pieces, n, stop = self.fitting, self.pieces, len(self.pieces), len(longest)
-        taken, at, failed, before, piece = [], 0, 0, -1, longest[0]
-        while True:
+    def _encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
+        """The ids of each chunk.  The chunks are searched as one text, with line breaks between them."""
+        text = "\n".join([*chunks, ""]).replace(" ", SPACE)
+        longest = [-1] * len(text)
+        for end, (back, i) in self.found.iter(text):  # by ascending end, so the longest is the last
+            longest[end - back] = i
+        fitting, sizes, shorter, n = self.fitting, self.sizes, self.shorter, len(self.pieces)
+        ids, cuts, failed, first = [], [0], bytearray(len(text)), 0  # ids before ``first`` stay
+        at, before, piece = 0, -1, longest[0]
+        while at < len(text):
+            if longest[at] < 0:  # no piece begins here
+                if text[at] == "\n":
+                    cuts.append(len(ids))
+                else:
+                    ids += [self.bytes[b] for b in text[at].encode()]
+                at, before, first = at + 1, -1, len(ids)
+                piece = longest[at] if at < len(text) else -1
+                continue
             while piece >= 0:
-                end = at + len(pieces[piece])
-                if not failed >> end & 1:
+                end = at + sizes[piece]
+                if not failed[end]:
                     fits = fitting.get(before * n + piece)
                     if self._fits(before, piece) if fits is None else fits:
                         break
-                piece = self.shorter[piece]
+                piece = shorter[piece]
             if piece >= 0:
-                taken.append(piece)
-                if end == stop:
-                    return taken
+                ids.append(piece)
                 at, before, piece = end, piece, longest[end]
             else:
-                failed |= 1 << at
-                last = taken.pop()
-                at, before, piece = at - len(pieces[last]), taken[-1] if taken else -1, self.shorter[last]
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        text = chunk.replace(" ", SPACE)
-        longest = [-1] * len(text)
-        for end, (back, i) in self.found.iter(text):  # by ascending end, so the longest is the last
-            longest[end - back] = i
-        if -1 not in longest:
-            return np.array(self._search(longest), "<i4").tobytes()
-        ids, start = [], 0
-        for at, i in enumerate([*longest, -1]):
-            if i < 0:  # a character that is no piece, or the end
-                if start < at:
-                    ids += self._search(longest[start:at])
-                ids += [self.bytes[b] for b in text[at:at + 1].encode()]
-                start = at + 1
-        return np.array(ids, "<i4").tobytes()
+                failed[at] = 1
+                last = ids.pop()
+                at, before, piece = at - sizes[last], ids[-1] if len(ids) > first else -1, shorter[last]
+        data = np.array(ids, "<i4").tobytes()
+        return (data[4 * start:4 * end] for start, end in zip(cuts, cuts[1:]))
 
     def encode(self, text: str | None) -> np.ndarray:
         """All ids of a whole text.  Long texts are taken in segments that end before a space after a word."""
@@ -150,9 +156,9 @@ class PieceModel:
             found = list(map(self.known.get, chunks))
             if None in found:
                 if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                for chunk in {c for c, f in zip(chunks, found) if f is None}:
-                    self.known[chunk] = self._encode_chunk(chunk)
+                    self.known = dict(self.blanks)
+                new = list({c for c, f in zip(chunks, found) if f is None})
+                self.known.update(zip(new, self._encode_chunks(new)))
                 found = [self.known[c] if f is None else f for c, f in zip(chunks, found)]
             ids += found
             start = end
@@ -173,31 +179,40 @@ def piece_model(file: TokenizerFile) -> PieceModel:
     return PieceModel(file)
 
 
-def encode_pieces(docs: DataFrame, file: TokenizerFile, text: str = "text", ids: str = "ids") -> DataFrame:
+def _lists(each: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, each)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int32), *each]))
+
+
+def encode_pieces(docs: DataFrame, file: TokenizerFile, text: str = "text", ids: str = "ids",
+                  decoded: str | None = None) -> DataFrame:
     """Add the SentencePiece ids of each whole text as ``ids``, without begin or end ids.
 
-    A null or empty text has none.  Repeated rows stay, an empty table gives an empty
-    result, and an input column named like the new one is replaced.
+    With ``decoded``, the text that the ids stand for is added in the same pass.  A null or
+    empty text has no ids.  Repeated rows stay, an empty table gives an empty result, and input
+    columns named like the new ones are replaced.
     """
 
-    @F.arrow_udf("array<int>")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = piece_model(file)
         for batch in batches:
-            each = [model.encode(t) for t in batch.to_pylist()]
-            ends = np.cumsum([0, *map(len, each)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int32), *each]))
+            each = [model.encode(value.as_py()) for value in batch]
+            back = [model.decode(own.tolist()) if decoded else None for own in each]
+            yield pa.StructArray.from_arrays([_lists(each), pa.array(back, pa.string())], ["ids", "decoded"])
 
-    return docs.withColumn(ids, encoded(F.col(text)))
+    both = docs.withColumn("_coded", coded(F.col(text)))
+    added = {ids: F.col("_coded.ids")} | ({decoded: F.col("_coded.decoded")} if decoded else {})
+    return both.withColumns(added).drop("_coded")
 
 
 def decode_pieces(docs: DataFrame, file: TokenizerFile, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """Add the text that ``ids`` stand for as ``decoded``; null or no ids give an empty text."""
+    """Add the text that stored ``ids`` stand for as ``decoded``; null or no ids give an empty text."""
 
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = piece_model(file)
         for batch in batches:
-            yield pa.array([model.decode(i or []) for i in batch.to_pylist()], pa.string())
+            yield pa.array([model.decode(own.as_py() or []) for own in batch], pa.string())
 
     return docs.withColumn(decoded, text_of(F.col(ids)))

@@ -16,7 +16,7 @@ from .mixing import mix_sources
 from .near_duplicates import label_near_duplicates
 from .neighbours import nearest_neighbours
 from .packing import pack_sequences
-from .pieces import decode_pieces, encode_pieces
+from .pieces import encode_pieces
 from .quality import learn_quality, score_quality
 from .rules import apply_rules, learn_rules
 from .runs import find_runs
@@ -177,8 +177,7 @@ QUALIFY rank <= 20"""
 
 def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and checksum of every document's SentencePiece ids, and the checksum of the text they decode to."""
-    file = piece_bpe()
-    coded = decode_pieces(encode_pieces(documents(spark, base_dir), file), file)
+    coded = encode_pieces(documents(spark, base_dir), piece_bpe(), decoded="decoded")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -23,6 +23,7 @@ from .words import text_batches
 # Bytes that belong to terms: ASCII letters and digits, A-Z as a-z, and all bytes of other characters.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 FLAT, SLOPE = 75, 25  # the normaliser in percent of a document of mean length
+BLOCK_DOCS = 1024
 QUERIES_AT_ONCE = 5000
 CELLS = 500_000  # scores held at once
 
@@ -66,7 +67,7 @@ def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents with one normaliser as postings by term and count."""
     for batch in batches:
         m = batch.column("m").to_numpy()
-        cuts = np.flatnonzero(np.diff(m)) + 1
+        cuts = np.union1d(np.flatnonzero(np.diff(m)) + 1, np.arange(BLOCK_DOCS, len(m), BLOCK_DOCS))
         for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(m)]):
             rows = batch.slice(first, last - first)
             terms, tfs = rows.column("terms"), rows.column("tfs").flatten().to_numpy()
