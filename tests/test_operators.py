@@ -15,8 +15,8 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 
 from ticketlens.operators.rolling import ordered_prefix_sums, rolling_stats, running_mean_trace
 from ticketlens.operators.versions import latest_versions
-from ticketlens.streaming.clusters import evolving_writer
-from ticketlens.streaming.jobs import labelled_points
+from ticketlens.streaming.clusters import places_writer
+from ticketlens.streaming.jobs import clustered_points
 
 VALUES = StructType([StructField("k", IntegerType()), StructField("t", IntegerType()),
                      StructField("v", LongType())])
@@ -79,14 +79,14 @@ POINTS = StructType([StructField("summons_number", LongType()), StructField("rec
 
 def _clustered(spark, work, batches) -> pd.DataFrame:
     """Labels of made-up points ``(day, lon, lat)``, arriving in the given batches."""
-    write = evolving_writer(lambda b: b, 0.003, 5, 30, f"{work}/micro", f"{work}/waiting", f"{work}/points")
+    write = places_writer(lambda b: b, 0.003, f"{work}/points", f"{work}/days")
     number = 0
     for batch_id, points in enumerate(batches):
         rows = [(number + i, dt.datetime(2022, 1, 1) + dt.timedelta(days=day), lon, lat)
                 for i, (day, lon, lat) in enumerate(points)]
         number += len(rows)
         write(spark.createDataFrame(rows, POINTS).coalesce(1), batch_id)
-    labels = labelled_points(spark, work).toPandas().sort_values("summons_number")
+    labels = clustered_points(spark, work, 0.003, 5, 30).toPandas().sort_values("summons_number")
     assert labels["summons_number"].tolist() == list(range(number))
     return labels
 

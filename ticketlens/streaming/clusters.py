@@ -1,56 +1,41 @@
 """Clustering of located tickets as they arrive.
 
-Both jobs run from ``foreachBatch`` and keep their model as a small
-snapshot table per micro-batch: the batch reads the snapshot of the batch
-before it and writes its own, so a retried batch recomputes the same
-result and overwrites it.  Tickets are never collected; only the model -
-k centres, or the live micro-clusters - is small enough to broadcast, and
-its size is checked before it is.
-
-``streaming_kmeans`` is mini-batch k-means: every batch assigns each point
+Both jobs run from ``foreachBatch``, and a retried batch overwrites what its first
+attempt wrote.  Tickets are never collected.
+
+``streaming_kmeans`` is mini-batch k-means.  Its model is a snapshot of k centres per batch: every batch assigns each point
 to its nearest centre and moves each centre to the count-weighted mean of
 its old position and its new points.
 
-``evolving_clusters`` is a micro-batch form of CEDAS online density
-clustering (Hyde, Angelov and MacKenzie, 2017):
-
-* a point closer than ``radius`` to its nearest micro-cluster joins it; points
-  closer than ``radius / 2`` also pull its centre, weighted by the kernel count;
-* other points wait in a buffer; a grid cell of side ``radius / sqrt(2)`` (so all
-  its points lie within ``radius`` of each other) holding more than
-  ``min_neighbours`` waiting points becomes a new micro-cluster at their mean, and
-  every waiting point within ``radius`` of a new micro-cluster joins the nearest;
-* time is that of the records: a batch is taken in periods of a third of ``lifetime``, and
-  before each, micro-clusters without a point, and waiting points, older than ``lifetime``
-  days before the period's first record expire, however long the batch is;
-* micro-clusters closer than ``1.5 * radius`` are linked; each connected
-  component is a macro-cluster labelled by its smallest micro-cluster id,
-  which stays stable while that micro-cluster lives;
-* a point gets its label, the macro-cluster of its micro-cluster, when it joins
-  one, or -1 when it expires.  Each point is written once; those still waiting are
-  in the buffer's newest snapshot.
-
-Nearest micro-clusters are found by an equi-join on grid cells (each
-micro-cluster is listed in the 3x3 cells around its own), never by pairing
-all points with all clusters.
+``evolving_clusters`` is density clustering on a grid, as in D-Stream (Chen and Tu, 2007).
+The stream keeps the located points and, for every grid cell and day, their number and
+sums.  These are few however many tickets arrive, and all else follows from them, so clusters do
+not depend on how the records are cut into batches:
+
+* a cell with more than ``min_neighbours`` points within ``lifetime`` days becomes a
+  micro-cluster, which takes these points and those that follow; its centre is their mean and moves with them;
+* it expires when ``lifetime`` days pass without a point; points after that begin anew;
+* in each period (a third of ``lifetime``) live micro-clusters closer than ``1.5 * radius`` are
+  linked, and a linked component is a cluster, named by its oldest micro-cluster;
+* points of a sparse cell join the nearest micro-cluster of their period within ``radius``; all others are noise, with the label -1.
 """
 
 from __future__ import annotations
 
 import math
-from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType, TimestampNTZType
 from pyspark.sql.window import Window
 
-from ..operators.common import broadcast_if_small
 from ..operators.ml import nearest_centre
 from ..session import checkpointed
-from .sinks import snapshot_before, write_batch
+from .sinks import read_batch, snapshot_before, write_batch
 
 CENTRES = StructType([StructField("cluster", LongType(), True), StructField("lon", DoubleType(), True),
                       StructField("lat", DoubleType(), True), StructField("tickets", LongType(), True)])
@@ -109,151 +94,110 @@ def kmeans_writer(locate, k: int, centres_folder: str, seed: int = 42):
     return write
 
 
-MICRO = StructType([StructField("micro_cluster", LongType(), True), StructField("lon", DoubleType(), True),
-                    StructField("lat", DoubleType(), True), StructField("kernel", LongType(), True),
-                    StructField("points", LongType(), True), StructField("seen", TimestampNTZType(), True),
-                    StructField("cluster", LongType(), True)])
-WAITING = StructType([StructField("summons_number", LongType(), True),
-                      StructField("recorded_at", TimestampNTZType(), True),
-                      StructField("lon", DoubleType(), True), StructField("lat", DoubleType(), True)])
-# New micro-cluster ids: the batch id times this, plus the micro-cluster's number in the batch.
-_ID_STRIDE = 1 << 32
-
-
-def _cells(lon, lat, side: float):
-    return F.floor(lon / F.lit(side)).cast("long"), F.floor(lat / F.lit(side)).cast("long")
-
-
-def _around(df: DataFrame, side: float) -> DataFrame:
-    """Each row listed in the 3x3 grid cells around its own (cells of ``side``)."""
-    cx, cy = _cells(F.col("lon"), F.col("lat"), side)
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    return (df.withColumn("_o", F.explode(offsets))
-            .withColumn("_cx", cx + F.col("_o.dx")).withColumn("_cy", cy + F.col("_o.dy")).drop("_o"))
-
+POINTS = StructType([StructField("summons_number", LongType(), True),
+                     StructField("recorded_at", TimestampNTZType(), True),
+                     StructField("lon", DoubleType(), True), StructField("lat", DoubleType(), True),
+                     StructField("x", LongType(), True), StructField("y", LongType(), True),
+                     StructField("day", IntegerType(), True)])
+PLACE_DAYS = StructType([*POINTS.fields[-3:], StructField("n", LongType(), True),
+                         StructField("lon", DoubleType(), True), StructField("lat", DoubleType(), True)])
+_CELL_BITS = 22
 
-def _dist(ax, ay, bx, by):
-    return F.sqrt(F.pow(ax - bx, 2) + F.pow(ay - by, 2))
 
-
-def _components(micro: DataFrame, link: float) -> DataFrame:
-    """Label every micro-cluster with the smallest id of its linked component.
-
-    Labels spread along links (micro-clusters closer than ``link``) until no
-    label changes; each round is one join over the small link table.
-    """
-    nodes = checkpointed(micro.select("micro_cluster", "lon", "lat"))
-    a = _around(nodes, link).select(F.col("micro_cluster").alias("a"), F.col("lon").alias("ax"),
-                                    F.col("lat").alias("ay"), "_cx", "_cy")
-    bx, by = _cells(F.col("lon"), F.col("lat"), link)
-    b = nodes.select(F.col("micro_cluster").alias("b"), F.col("lon").alias("bx"), F.col("lat").alias("by"),
-                     bx.alias("_cx"), by.alias("_cy"))
-    near = _dist(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")) < F.lit(link)
-    edges = checkpointed(a.join(b, ["_cx", "_cy"]).where((F.col("a") != F.col("b")) & near).select("a", "b"))
-    labels = nodes.select("micro_cluster", F.col("micro_cluster").alias("cluster"))
-    while True:
-        via = (edges.join(labels.withColumnRenamed("micro_cluster", "b"), "b")
-               .groupBy(F.col("a").alias("micro_cluster")).agg(F.min("cluster").alias("_via")))
-        new = checkpointed(labels.join(via, "micro_cluster", "left").select(
-            "micro_cluster", F.least("cluster", F.coalesce("_via", "cluster")).alias("cluster")))
-        changed = (new.join(labels.withColumnRenamed("cluster", "_old"), "micro_cluster")
-                   .where(F.col("cluster") != F.col("_old")).limit(1).count())
-        labels = new
-        if not changed:
-            break
-    return micro.drop("cluster").join(labels, "micro_cluster")
-
-
-def _with_nearest(pts: DataFrame, micro: DataFrame, radius: float) -> DataFrame:
-    """Add the nearest micro-cluster within ``radius`` (``_mc``, else null) and its distance ``_d``.
-
-    ``pts`` has a unique ``_pid``.  Candidates come from the 3x3 cells around each micro-cluster.
-    """
-    around = broadcast_if_small(_around(micro, radius).select(
-        F.col("micro_cluster").alias("_mc"), F.col("lon").alias("_mx"), F.col("lat").alias("_my"), "_cx", "_cy"))
-    px, py = _cells(F.col("lon"), F.col("lat"), radius)
-    nearest = (pts.withColumn("_cx", px).withColumn("_cy", py).join(around, ["_cx", "_cy"])
-               .withColumn("_d", _dist(F.col("lon"), F.col("lat"), F.col("_mx"), F.col("_my")))
-               .where(F.col("_d") <= F.lit(radius))
-               .groupBy("_pid").agg(F.min(F.struct("_d", "_mc")).alias("_n")).select("_pid", "_n._d", "_n._mc"))
-    return pts.join(nearest, "_pid", "left")
-
-
-def evolving_writer(locate, radius: float, min_neighbours: int, lifetime: float,
-                    micro_folder: str, waiting_folder: str, points_folder: str):
-    """A ``foreachBatch`` function running the density clustering over each micro-batch, period by period."""
-    inner = radius / 2.0
-    fine = radius / math.sqrt(2.0)
-
-    def step(pts: DataFrame, begin, micro: DataFrame, waiting: DataFrame, last_id: int):
-        """Take one period's points; return micro-clusters, waiting points, labelled points and the last id given."""
-        oldest = F.lit(begin - timedelta(days=lifetime) if begin else None).cast("timestamp_ntz")
-        micro = micro.where(~F.coalesce(F.col("seen") < oldest, F.lit(False)))
-        expired = F.coalesce(F.col("recorded_at") < oldest, F.lit(False))
-
-        joined = checkpointed(_with_nearest(pts, micro, radius))
-        near = F.col("_d") < F.lit(inner)
-        hits = joined.where(F.col("_mc").isNotNull()).groupBy(F.col("_mc").alias("micro_cluster")).agg(
-            F.count(F.lit(1)).alias("_hits"), F.count_if(near).alias("_in"), F.max("recorded_at").alias("_seen"),
-            F.sum(F.when(near, F.col("lon"))).alias("_sx"), F.sum(F.when(near, F.col("lat"))).alias("_sy"))
-        k, n_in = F.col("kernel").cast("double"), F.col("_in").cast("double")
-        moved = F.col("_in") > 0
-        updated = micro.join(hits, "micro_cluster", "left").select(
-            "micro_cluster",
-            F.when(moved, (F.col("lon") * k + F.col("_sx")) / (k + n_in)).otherwise(F.col("lon")).alias("lon"),
-            F.when(moved, (F.col("lat") * k + F.col("_sy")) / (k + n_in)).otherwise(F.col("lat")).alias("lat"),
-            (F.col("kernel") + F.coalesce("_in", F.lit(0))).alias("kernel"),
-            (F.col("points") + F.coalesce("_hits", F.lit(0))).alias("points"),
-            F.greatest("seen", "_seen").alias("seen"), "cluster")
-
-        # Dense cells of waiting points become micro-clusters, which take all waiting points around them.
-        pool = checkpointed(waiting.where(~expired)
-                            .unionByName(joined.where(F.col("_mc").isNull()).select(*WAITING.fieldNames()))
-                            .withColumn("_pid", F.monotonically_increasing_id()))
-        fx, fy = _cells(F.col("lon"), F.col("lat"), fine)
-        dense = (pool.groupBy(fx.alias("_fx"), fy.alias("_fy"))
-                 .agg(F.count(F.lit(1)).alias("_k"), F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))
-                 .where(F.col("_k") > F.lit(min_neighbours)))
-        rank = F.row_number().over(Window.orderBy("_fx", "_fy"))
-        born = checkpointed(dense.select((F.lit(last_id) + rank).cast("long").alias("micro_cluster"),
-                                         "lon", "lat"))
-        pool = checkpointed(_with_nearest(pool, born, radius))
-        taken = pool.where(F.col("_mc").isNotNull())
-        new_micro = born.join(taken.groupBy(F.col("_mc").alias("micro_cluster")).agg(
-            F.count(F.lit(1)).alias("kernel"), F.max("recorded_at").alias("seen")), "micro_cluster").select(
-            "micro_cluster", "lon", "lat", "kernel", F.col("kernel").alias("points"), "seen",
-            F.col("micro_cluster").alias("cluster"))
-        live = checkpointed(_components(updated.unionByName(new_micro), 1.5 * radius).select(*MICRO.fieldNames()))
-        labels = broadcast_if_small(live.select(F.col("micro_cluster").alias("_mc"), "cluster"))
-        placed = joined.where(F.col("_mc").isNotNull()).unionByName(taken).join(labels, "_mc")
-        out = placed.select(*WAITING.fieldNames(), F.col("_mc").alias("micro_cluster"), "cluster")
-        return (live, pool.where(F.col("_mc").isNull()).select(*WAITING.fieldNames()),
-                out.unionByName(unplaced(waiting.where(expired))), last_id + born.count())
+def places_writer(locate, radius: float, points_folder: str, days_folder: str):
+    """A ``foreachBatch`` function that stores each batch's located points, and their sums per grid cell and day."""
+    side = radius / math.sqrt(2.0)  # all points of a cell lie within ``radius`` of each other
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        period = F.floor(F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', recorded_at)")
-                         / F.lit(lifetime * 86_400e6 / 3))
-        pts = checkpointed(located_points(locate(batch)).select(*WAITING.fieldNames(), period.alias("_period"))
-                           .withColumn("_pid", F.monotonically_increasing_id()))
-        micro = snapshot_before(spark, micro_folder, batch_id, MICRO)
-        micro = micro if micro is not None else spark.createDataFrame([], MICRO)
-        waiting = snapshot_before(spark, waiting_folder, batch_id, WAITING)
-        waiting = waiting if waiting is not None else spark.createDataFrame([], WAITING)
-        out, last_id = unplaced(spark.createDataFrame([], WAITING)), batch_id * _ID_STRIDE
-        for number, begin in pts.groupBy("_period").agg(F.min("recorded_at")).sort("_period").collect():
-            now = pts.where(F.col("_period").eqNullSafe(F.lit(number))).drop("_period")
-            micro, waiting, labelled, last_id = step(now, begin, micro, waiting, last_id)
-            out = out.unionByName(labelled)
-        write_batch(micro, micro_folder, batch_id)
-        write_batch(waiting, waiting_folder, batch_id)
-        write_batch(out, points_folder, batch_id)
+        cells = {"x": F.floor(F.col("lon") / side).cast("long"), "y": F.floor(F.col("lat") / side).cast("long"),
+                 "day": F.unix_date(F.col("recorded_at").cast("date"))}
+        write_batch(located_points(locate(batch)).withColumns(cells).select(*POINTS.fieldNames()), points_folder, batch_id)
+        points = read_batch(batch.sparkSession, points_folder, batch_id, POINTS)
+        write_batch(points.groupBy("x", "y", "day").agg(F.count("*").alias("n"), F.sum("lon").alias("lon"),
+                                                        F.sum("lat").alias("lat")), days_folder, batch_id)
 
     return write
 
 
-def unplaced(waiting: DataFrame) -> DataFrame:
-    """Waiting points as labelled ones, without a micro-cluster and with the label -1."""
-    return waiting.select(*WAITING.fieldNames(), F.lit(None).cast("long").alias("micro_cluster"),
-                          F.lit(-1).cast("long").alias("cluster"))
+def _link(group: pd.DataFrame, reach: float) -> np.ndarray:
+    """Each row's linked component, as the smallest row of it; rows closer than ``reach`` are linked."""
+    cells = pd.DataFrame({"row": range(len(group)), "lon": group["lon"].to_numpy(), "lat": group["lat"].to_numpy()})
+    cells["x"], cells["y"] = np.floor(cells["lon"] / reach).astype(int), np.floor(cells["lat"] / reach).astype(int)
+    links = []
+    for dx, dy in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1)):
+        near = cells.merge(cells.assign(x=cells["x"] - dx, y=cells["y"] - dy), on=["x", "y"])
+        close = np.hypot(near["lon_x"] - near["lon_y"], near["lat_x"] - near["lat_y"]) < reach
+        links.append(near.loc[close, ["row_x", "row_y"]].to_numpy())
+    a, b = np.concatenate(links).T
+    root = np.arange(len(group))
+    while (root[a] != root[b]).any():
+        low = np.minimum(root[a], root[b])
+        new = root.copy()
+        np.minimum.at(new, root[a], low)
+        np.minimum.at(new, root[b], low)
+        root = new[new]
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def evolve_clusters(days: DataFrame, radius: float, min_neighbours: int, lifetime: int) -> tuple[DataFrame, DataFrame]:
+    """Micro-clusters per period, and the labels of every cell and day, from the sums per cell and day.
+
+    Returns ``(period, micro_cluster, x, y, lon, lat, n, born, seen, cluster)`` and ``(x, y, day, micro_cluster, cluster)``.
+    A period is a third of ``lifetime``.  Both depend on the places' days alone, not on how they arrived.
+    """
+    period = max(1, lifetime // 3)
+
+    def of(day):
+        return F.floor(day / F.lit(period)).cast("long")
+
+    days = days.groupBy("x", "y", "day").agg(*[F.sum(c).alias(c) for c in ("n", "lon", "lat")])
+    cell = Window.partitionBy("x", "y").orderBy("day")
+    fresh = F.coalesce(F.col("day") - F.lag("day").over(cell) > lifetime, F.lit(True)).cast("int")
+    recent = F.sum("n").over(cell.rangeBetween(1 - lifetime, 0))
+    stays = days.withColumns({"fresh": fresh, "recent": recent}).withColumn("stay", F.sum("fresh").over(cell))
+    stay = Window.partitionBy("x", "y", "stay")
+    born = F.min(F.when(F.col("recent") > min_neighbours, F.col("day"))).over(stay)
+    # The oldest of several micro-clusters has the smallest id.
+    half = 1 << (_CELL_BITS - 1)
+    number = ((F.col("born").cast("long") * (1 << _CELL_BITS) + F.col("x") + half) * (1 << _CELL_BITS) + F.col("y") + half)
+    stays = checkpointed(stays.withColumns({"born": born, "seen": F.max("day").over(stay)}).withColumn(
+        "micro_cluster", F.when(F.col("day") > F.col("born") - lifetime, number)).drop("fresh", "recent", "stay"))
+
+    own = stays.where(F.col("micro_cluster").isNotNull()).withColumn("period", of(F.greatest("day", "born")))
+    kept = ["micro_cluster", "x", "y", "born", "seen"]
+    alive = own.select(*kept).distinct().withColumn(
+        "period", F.explode(F.sequence(of(F.col("born")), of(F.col("seen") + lifetime))))
+    sums = own.groupBy("micro_cluster", "period").agg(*[F.sum(c).alias(c) for c in ("n", "lon", "lat")])
+    so_far = Window.partitionBy("micro_cluster").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    n, lon, lat = (F.sum(c).over(so_far) for c in ("n", "lon", "lat"))
+    centres = alive.join(sums, ["micro_cluster", "period"], "left").select(
+        "period", *kept, n.alias("n"), (lon / n).alias("lon"), (lat / n).alias("lat"))
+
+    def label(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("micro_cluster", ignore_index=True)
+        return group.assign(cluster=group["micro_cluster"].to_numpy()[_link(group, 1.5 * radius)])
+
+    # One group holds the live micro-clusters of a period: at most a few for each grid cell, however many points there are.
+    micro = checkpointed(centres.groupBy("period").applyInPandas(
+        label, StructType([*centres.schema.fields, StructField("cluster", LongType())])))
+
+    placed = own.join(micro.select("period", "micro_cluster", "cluster"), ["period", "micro_cluster"]).select(
+        "x", "y", "day", "micro_cluster", "cluster")
+    steps = F.array(*[F.struct(F.lit(dx).alias("x"), F.lit(dy).alias("y")) for dx in range(-2, 3) for dy in range(-2, 3)])
+    around = micro.withColumn("step", F.explode(steps)).select(
+        "period", (F.col("x") + F.col("step.x")).alias("x"), (F.col("y") + F.col("step.y")).alias("y"),
+        "micro_cluster", "cluster", F.col("lon").alias("_lon"), F.col("lat").alias("_lat"))
+    lone = stays.where(F.col("micro_cluster").isNull()).select("x", "y", "day", "n", "lon", "lat", of(F.col("day")).alias("period"))
+    distance = F.hypot(F.col("lon") / F.col("n") - F.col("_lon"), F.col("lat") / F.col("n") - F.col("_lat"))
+    joined = (lone.join(around, ["period", "x", "y"]).withColumn("distance", distance).where(F.col("distance") <= radius)
+              .groupBy("x", "y", "day").agg(F.min(F.struct("distance", "micro_cluster", "cluster")).alias("near"))
+              .select("x", "y", "day", "near.micro_cluster", "near.cluster"))
+    return micro, placed.unionByName(joined)
+
+
+def label_points(points: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every point with the micro-cluster and cluster of its cell and day, or null and -1."""
+    return points.join(labels, ["x", "y", "day"], "left").select(
+        "summons_number", "recorded_at", "lon", "lat", "micro_cluster", F.coalesce("cluster", F.lit(-1)).alias("cluster"))

@@ -13,8 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, StructField, StructType,
-                               TimestampNTZType)
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from ..functions.dates import us_date
 from ..operators import enrich as E
@@ -24,9 +23,10 @@ from ..operators.versions import latest_versions
 from ..session import fresh_dir
 from ..sources.tables import Tables
 from . import running as R
-from .clusters import CENTRES, MICRO, WAITING, evolving_writer, kmeans_writer, unplaced
+from .clusters import (CENTRES, PLACE_DAYS, POINTS, evolve_clusters, kmeans_writer, label_points,
+                       places_writer)
 from .fold import fold_stream, moments_step
-from .sinks import (aggregate_stream, batch_ids, batch_writer, current_aggregate, read_log, record_stream,
+from .sinks import (aggregate_stream, batch_writer, current_aggregate, read_log, record_stream,
                     run_until_caught_up, write_file_table)
 from .trace import trace_writer
 
@@ -231,15 +231,8 @@ def streaming_kmeans_stream(spark: SparkSession, landing: str, base_dir: str, k:
     return log.where(F.col("batch") == F.lit(last)).drop("batch")
 
 
-POINT_LABELS = StructType([StructField("summons_number", LongType(), True),
-                           StructField("recorded_at", TimestampNTZType(), True),
-                           StructField("lon", DoubleType(), True), StructField("lat", DoubleType(), True),
-                           StructField("micro_cluster", LongType(), True),
-                           StructField("cluster", LongType(), True)])
-
-
 def evolving_clusters_stream(spark: SparkSession, landing: str, base_dir: str, radius: float = 0.005,
-                             min_neighbours: int = 5, lifetime: float = 90, files_per_trigger: int = 1,
+                             min_neighbours: int = 5, lifetime: int = 90, files_per_trigger: int = 1,
                              work: str | None = None) -> DataFrame:
     """Online density clusters of ticket locations; returns every located record with its labels.
 
@@ -247,21 +240,12 @@ def evolving_clusters_stream(spark: SparkSession, landing: str, base_dir: str, r
     """
     work = _work(spark, work, "stream-clusters")
     sdf = record_stream(spark, landing, files_per_trigger)
-    write = evolving_writer(_locator(spark, base_dir), radius, min_neighbours, lifetime,
-                            f"{work}/micro", f"{work}/waiting", f"{work}/points")
+    write = places_writer(_locator(spark, base_dir), radius, f"{work}/points", f"{work}/days")
     run_until_caught_up(sdf.writeStream.option("checkpointLocation", f"{work}/_checkpoint").foreachBatch(write))
-    return labelled_points(spark, work)
-
+    return clustered_points(spark, work, radius, min_neighbours, lifetime)
 
-def labelled_points(spark: SparkSession, work: str) -> DataFrame:
-    """Every point of an evolving-clusters job once; those still waiting for neighbours have the label -1."""
-    waiting = read_log(spark, f"{work}/waiting", WAITING)
-    newest = waiting.where(F.col("batch") == F.lit(max(batch_ids(spark, f"{work}/waiting"), default=-1)))
-    return read_log(spark, f"{work}/points", POINT_LABELS).drop("batch").unionByName(unplaced(newest))
 
-
-def micro_clusters(spark: SparkSession, work: str) -> DataFrame:
-    """The live micro-clusters after the newest batch of an evolving-clusters job."""
-    log = read_log(spark, f"{work}/micro", MICRO)
-    last = log.agg(F.max("batch")).first()[0]
-    return log.where(F.col("batch") == F.lit(last)).drop("batch")
+def clustered_points(spark: SparkSession, work: str, radius: float, min_neighbours: int, lifetime: int) -> DataFrame:
+    """Every point that an evolving-clusters job has stored, with its labels up to the newest batch."""
+    _, labels = evolve_clusters(read_log(spark, f"{work}/days", PLACE_DAYS), radius, min_neighbours, lifetime)
+    return label_points(read_log(spark, f"{work}/points", POINTS), labels)
