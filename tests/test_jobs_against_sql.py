@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import pytest
 
-from ticketlens.plans import daily, enrichment, geography, reports, tickets, trends
+from ticketlens.plans import daily, enrichment, geography, refresh, reports, tickets, trends
 
 from .helpers import assert_same_rows, duck
 
-MODULES = [tickets, reports, enrichment, geography, daily, trends]
+MODULES = [tickets, reports, enrichment, geography, daily, refresh, trends]
 PAIRS = [(m, name[:-4].lower()) for m in MODULES for name in sorted(vars(m))
          if name.endswith("_SQL") and not name.startswith("_") and callable(getattr(m, name[:-4].lower(), None))]
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -191,3 +192,35 @@ def kmeans_locations(located: DataFrame, k: int = 5, seed: int = 42, max_rounds:
                                    "cluster int, lon double, lat double")
     return lookup.join(final, "cluster").select(
         F.col("cluster").cast("int").alias("cluster"), "lon", "lat", "tickets")
+
+
+def least_squares(days: DataFrame, features: list[str], target: str = "num_tix") -> tuple[float, dict[str, float]] | None:
+    """Intercept and weights of the linear function with the least sum of squared errors over the training days.
+
+    One aggregate gives all means and covariances, so the driver solves a system as large as the list of
+    features.  Where features depend on each other, the smallest of the equally good weights are
+    taken.  None without training days.
+    """
+    names = [*features, target]
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    row = days.where(F.col("role") == "train").agg(
+        *[F.avg(c) for c in names], *[F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")) for a, b in pairs]).first()
+    if row[0] is None:
+        return None
+    mean, spread = np.array(row[:len(names)], float), np.zeros((len(names), len(names)))
+    for (a, b), value in zip(pairs, row[len(names):]):
+        spread[names.index(a), names.index(b)] = spread[names.index(b), names.index(a)] = value
+    scale = np.sqrt(np.diag(spread)[:-1])
+    scale[scale == 0] = 1.0
+    weights = np.linalg.pinv(spread[:-1, :-1] / np.outer(scale, scale), rcond=1e-10, hermitian=True) @ (spread[:-1, -1] / scale) / scale
+    return float(mean[-1] - weights @ mean[:-1]), dict(zip(features, weights.tolist()))
+
+
+def predict_linear(days: DataFrame, fitted: tuple[float, dict[str, float]] | None, out: str = "prediction") -> DataFrame:
+    """Add the fitted linear function's value, or null where nothing was fitted."""
+    if fitted is None:
+        return days.withColumn(out, F.lit(None).cast("double"))
+    value = F.lit(fitted[0])
+    for name, weight in fitted[1].items():
+        value = value + F.lit(weight) * F.col(name)
+    return days.withColumn(out, value)

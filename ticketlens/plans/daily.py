@@ -245,6 +245,25 @@ SELECT count(*) FILTER (WHERE role = 'train') AS train_days, count(*) FILTER (WH
 FROM roles"""
 
 
+def daily_count_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily tickets as a linear function of season and weather, for every test day.
+
+    The mean squared errors of this and of the training mean are written side by side to a table
+    below the session's shared work folder; see :func:`compare_daily_forecasts`.
+    """
+    days = _with_roles(spark, base_dir).cache()
+    predicted = M.predict_linear(days, M.least_squares(days, M.BASE_FEATURES))
+    compare_daily_forecasts(predicted).write.parquet(fresh_dir(spark, "daily-forecast-errors"))
+    return predicted.where(F.col("role") == "test").select("issue_day", "num_tix", "prediction")
+
+
+def compare_daily_forecasts(predicted: DataFrame) -> DataFrame:
+    """Test days and mean squared errors of ``prediction`` and of the training mean."""
+    error = F.avg(F.when(F.col("role") == "test", F.pow(F.col("num_tix") - F.col("prediction"), 2)))
+    return predicted.agg(error.alias("regression_mse")).crossJoin(
+        D.volume_mean_baseline(predicted.drop("prediction")).select("test_days", F.col("mse").alias("mean_mse")))
+
+
 def weather_condition_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean daily tickets and temperature per weather condition, with snow-covered days."""
     d = _daily(spark, base_dir)

@@ -16,8 +16,9 @@ from ..functions.times import (issued_at, minute_of_day as minute_expr, ticket_t
 from ..operators.fines import with_fine
 from ..operators.versions import latest_versions
 from ..session import fresh_dir
-from ..sources.files import write_partitions_resumable
+from ..sources.files import read_sorted_csv, write_partitions_resumable, write_sorted_csv
 from ..sources.tables import read_table
+from ..sources.upserts import CurrentTable
 from . import sqlparts as q
 
 
@@ -27,11 +28,24 @@ def current_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_summons_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per summons number: the newest record, ties to the greatest row."""
-    return current_tickets(spark, base_dir)
+    """One row per summons number: the newest record, ties to the greatest row, from a stored table of current tickets."""
+    table = CurrentTable(spark, fresh_dir(spark, "current-tickets"))
+    table.merge(read_table(spark, base_dir, "summonses"), "summonses")
+    return table.read()
+
+
+def compact_current_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the records into a table of current tickets, one fiscal year after the other, and compact it."""
+    table = CurrentTable(spark, fresh_dir(spark, "current-tickets"))
+    records = read_table(spark, base_dir, "summonses")
+    for year in sorted(r[0] for r in records.select("fiscal_year").distinct().collect()):
+        table.merge(records.where(F.col("fiscal_year") == year), f"fiscal year {year}")
+    table.compact()
+    return table.read()
 
 
 LATEST_SUMMONS_VERSIONS_SQL = f"WITH {q.CURRENT_CTE} SELECT * FROM current_tickets"
+COMPACT_CURRENT_TICKETS_SQL = LATEST_SUMMONS_VERSIONS_SQL
 
 
 def _times(spark, base_dir, reading, with_day: bool) -> DataFrame:
@@ -274,14 +288,14 @@ INGEST_SUMMONSES_SQL = "SELECT " + ",\n  ".join(_INGEST_COLS) + "\nFROM summonse
 
 def export_sorted_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every record as header CSV in issue-day order to a new folder; return positions."""
-    from ..sources.files import write_sorted_csv
     target = fresh_dir(spark, "summonses-by-date")
     t = read_table(spark, base_dir, "summonses").withColumn("issue_day", us_date("issue_date"))
     order = [F.col("issue_day").asc_nulls_last(), F.col("summons_number").asc(),
              F.col("recorded_at").asc()]
     write_sorted_csv(t, target, order)
-    from ..sources.files import read_sorted_csv_positions
-    return read_sorted_csv_positions(spark, target)
+    return read_sorted_csv(spark, target).select(
+        "position", F.col("summons_number").cast("long").alias("summons_number"), F.to_date("issue_day").alias("issue_day"),
+        F.col("recorded_at").cast("timestamp_ntz").alias("recorded_at"))
 
 
 EXPORT_SORTED_BY_DATE_SQL = f"""

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from .schemas import BOROUGH_SHAPES
@@ -76,23 +77,30 @@ def convert_csv_files(spark: SparkSession, files: dict[str, str], target: str, s
     return spark.read.schema(schema).parquet(*[finished(name)[0] for name in files])
 
 
+CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_sorted_csv(df: DataFrame, target: str, order) -> None:
-    """Header CSV sorted by ``order``; part files read in name order give the sorted order."""
-    sorted_df = df.orderBy(*order)
-    (sorted_df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-     .write.mode("errorifexists").option("header", True).csv(target))
-
-
-def read_sorted_csv_positions(spark: SparkSession, target: str) -> DataFrame:
-    """Positions of the exported rows, recomputed from the written files' own content."""
-    from ..operators.rolling import ordered_prefix_sums
-    back = spark.read.option("header", True).csv(target)
-    typed = back.select(F.col("summons_number").cast("long").alias("summons_number"),
-                        F.to_date("issue_day").alias("issue_day"),
-                        F.col("recorded_at").cast("timestamp_ntz").alias("recorded_at"),
-                        F.lit(1).alias("_one"), F.col("issue_day").isNull().alias("_no_day"))
-    pos = ordered_prefix_sums(typed, ["_no_day", "issue_day", "summons_number", "recorded_at"], "_one")
-    return pos.select("position", "summons_number", "issue_day", "recorded_at")
+    """Header CSV sorted by ``order``; part files read in name order give the sorted order.
+
+    Text keeps its blanks, quotes and line breaks.  Nulls are empty fields and empty text is quoted.
+    """
+    (df.orderBy(*order).select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+     .write.mode("errorifexists").options(**CSV_TEXT, emptyValue='""').csv(target))
+
+
+def read_sorted_csv(spark: SparkSession, target: str, position: str = "position") -> DataFrame:
+    """The rows of such a CSV as text, each with its place, from 1, when the files are read in name order.
+
+    No row is sorted again: a row's place is its place in its file plus the rows of all files before.
+    """
+    back = spark.read.options(**CSV_TEXT, multiLine=True, lineSep="\n").csv(target)  # a file stays in one task
+    rows = back.select("*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_id"))
+    files = rows.groupBy("_file").agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")  # one row per file
+    starts = files.select(F.col("_file").alias("_of"), (before - F.col("_first") + 1).alias("_shift"))
+    return (rows.join(F.broadcast(starts), F.col("_file") == F.col("_of"))
+            .select((F.col("_id") + F.col("_shift")).alias(position), *back.columns))
 
 
 def materialize_if_absent(df: DataFrame, path: str) -> DataFrame:

@@ -19,14 +19,14 @@ from ..functions.dates import us_date
 from ..operators import enrich as E
 from ..operators.fines import with_fine
 from ..operators.geo import geocode
-from ..operators.versions import latest_versions
 from ..session import fresh_dir
 from ..sources.tables import Tables
+from ..sources.upserts import CurrentTable
 from . import running as R
 from .clusters import (CENTRES, PLACE_DAYS, POINTS, evolve_clusters, kmeans_writer, label_points,
                        places_writer)
 from .fold import fold_stream, moments_step
-from .sinks import (aggregate_stream, batch_writer, current_aggregate, read_log, record_stream,
+from .sinks import (aggregate_stream, current_aggregate, read_log, record_stream,
                     run_until_caught_up, write_file_table)
 from .trace import trace_writer
 
@@ -68,26 +68,17 @@ def ingest_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1,
 
 def upsert_current_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1,
                           work: str | None = None, columns: list[str] = CURRENT_COLUMNS) -> DataFrame:
-    """Keep the current version of every ticket, merging each batch by summons number.
-
-    The table keeps whole records.  Each batch is first reduced to one row
-    per number, then merged on read:
-    the current table is the newest version per number over all merged
-    batches, compared by (recorded_at, other columns), so a record that
-    arrives after a newer version of its number never replaces it, and a
-    retried batch, which overwrites its own output, changes nothing.
+    """Keep the current version of every ticket, merging each batch by summons number into a stored table.
+
+    A record that arrives after a newer version of its number never replaces it, and a
+    retried batch changes nothing.
     """
     work = _work(spark, work, "stream-current")
-    sdf = record_stream(spark, landing, files_per_trigger)
-    writer = (sdf.writeStream.option("checkpointLocation", f"{work}/_checkpoint")
-              .foreachBatch(batch_writer(f"{work}/table", latest_versions)))
-    run_until_caught_up(writer)
-    return current_versions(spark, f"{work}/table", sdf.schema).select(*columns)
-
-
-def current_versions(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """The merged view of an upsert table: the newest version of every summons number."""
-    return latest_versions(read_log(spark, table, schema).drop("batch"))
+    table = CurrentTable(spark, f"{work}/table")
+    run_until_caught_up(record_stream(spark, landing, files_per_trigger).writeStream
+                        .option("checkpointLocation", f"{work}/_checkpoint")
+                        .foreachBatch(lambda batch, batch_id: table.merge(batch, "stream", str(batch_id))))
+    return table.read().select(*columns)
 
 
 def enrich_stream(spark: SparkSession, landing: str, base_dir: str, files_per_trigger: int = 1,
