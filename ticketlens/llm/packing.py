@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -41,9 +42,11 @@ class Packer:
     def add(self, piece: tuple) -> Iterator[list]:
         """Place a document or a part of one; yield the windows that this closes."""
         key, start, ids, total = piece
-        while len(ids) // 4 >= self.length:
-            yield [(key, start, ids[:4 * self.length], total)]
-            start, ids = start + self.length, ids[4 * self.length:]
+        whole = len(ids) // 4 // self.length * self.length
+        for at in range(0, whole, self.length):
+            yield [(key, start + at, ids[4 * at:4 * (at + self.length)], total)]
+        if whole:
+            start, ids = start + whole, ids[4 * whole:]
         if not ids:
             return
         n = len(ids) // 4
@@ -82,24 +85,23 @@ def _windows(pieces: Iterator[tuple], id_type: pa.DataType, length: int, space:
     """Packed windows as record batches; those still open at the end are marked unless this is the last turn."""
     packer = Packer(length, space)
     first = (turn << 56) + (TaskContext.get().partitionId() << 32)
-    kind = pa.list_(pa.struct([("doc_id", id_type), ("start", pa.int64()), ("length", pa.int64()),
-                               ("doc_tokens", pa.int64()), ("offset", pa.int64())]))
     made, rows = 0, []
 
     def batch() -> pa.RecordBatch:
-        described = []
-        for window, _ in rows:
-            at, own = 0, []
-            for key, start, ids, total in window:
-                own.append({"doc_id": key, "start": start, "length": len(ids) // 4, "doc_tokens": total, "offset": at})
-                at += len(ids) // 4
-            described.append(own)
-        data = [b"".join(p[2] for p in window) for window, _ in rows]
+        keys, starts, ids, totals = zip(*(piece for window, _ in rows for piece in window))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        ends = np.cumsum([0, *(len(window) for window, _ in rows)])
+        before = np.cumsum(sizes) - sizes
+        own = before - np.repeat(before[ends[:-1]], np.diff(ends))
+        described = pa.StructArray.from_arrays(
+            [pa.array(keys, id_type), pa.array(starts, pa.int64()), pa.array(sizes), pa.array(totals, pa.int64()), pa.array(own)],
+            ["doc_id", "start", "length", "doc_tokens", "offset"])
+        data = [b"".join([p[2] for p in window]) for window, _ in rows]
         return pa.RecordBatch.from_pydict({
             "sequence_id": pa.array(range(first + made - len(rows), first + made), pa.int64()),
             "left_over": pa.array([left for _, left in rows], pa.bool_()),
             "n_tokens": pa.array([len(d) // 4 for d in data], pa.int32()),
-            "pieces": pa.array(described, kind), "ids": pa.array(data, pa.binary())})
+            "pieces": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), described), "ids": pa.array(data, pa.binary())})
 
     def closed():
         for piece in pieces:
@@ -174,7 +176,7 @@ def pack_sequences(docs: DataFrame, file: TokenizerFile, end_id: int, length: in
 
     def stored(made: DataFrame) -> DataFrame:
         path = fresh_dir(spark, "packed")
-        made.write.option("compression", "zstd").parquet(path)
+        made.write.parquet(path)
         return spark.read.schema(schema).parquet(path)
 
     packed = stored(rows.mapInArrow(from_texts, schema))
