@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from .words import text_batches
+from .words import small_batches, text_batches
 
 # Bytes that belong to terms: ASCII letters and digits, A-Z as a-z, and all bytes of other characters.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 FLAT, SLOPE = 75, 25  # the normaliser in percent of a document of mean length
 BLOCK_DOCS = 1024
+BLOCKS_AT_ONCE = 32
 QUERIES_AT_ONCE = 5000
 CELLS = 500_000  # scores held at once
 
@@ -95,16 +96,18 @@ def build_index(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
     """
     spark = docs.sparkSession
     counted = fresh_dir(spark, "term-counts")
-    (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-     .mapInArrow(_count_terms, "doc_id long, n long, terms array<string>, tfs array<int>").where("n > 0")
-     .write.parquet(counted))
+    with small_batches(spark):
+        (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+         .mapInArrow(_count_terms, "doc_id long, n long, terms array<string>, tfs array<int>").where("n > 0")
+         .write.parquet(counted))
     rows = spark.read.parquet(counted)
     n_docs, n_terms = rows.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(1))).first()
     m = F.expr(f"{FLAT} + ({SLOPE} * n * {n_docs}L) div {n_terms}L")
     blocks = (rows.withColumn("m", m).drop("n").repartitionByRange("m", F.xxhash64("doc_id")).sortWithinPartitions("m")
               .mapInArrow(_invert, "m long, docs array<long>, terms array<string>, sizes array<int>, tfs array<int>, "
                                    "places array<int>"))
-    blocks.write.parquet(path)
+    with small_batches(spark):
+        blocks.write.parquet(path)
 
 
 class _Queries:
@@ -213,6 +216,9 @@ def _search_block(index: DataFrame, queries: list[tuple], n_docs: int, k: int) -
           .groupBy("terms").agg(F.sum("sizes")).collect())
     weights = {term: math.floor(1000 * math.log((2 * n_docs + 2) / (2 * n + 1))) for term, n in sorted(df)}
     own = _Queries(queries, weights)
-    near = index.mapInArrow(lambda batches: _scan_blocks(batches, own, k), "item_id long, doc_id long, score long")
+    best = fresh_dir(spark, "best-of-blocks")
+    with small_batches(spark, BLOCKS_AT_ONCE):
+        index.mapInArrow(lambda batches: _scan_blocks(batches, own, k), "item_id long, doc_id long, score long").write.parquet(best)
+    near = spark.read.parquet(best)
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")

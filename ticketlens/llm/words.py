@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_CHARS = 1_000_000
@@ -32,6 +33,18 @@ def text_batches(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
         yield []
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1024) -> Iterator[None]:
+    """Tables written in this block pass to Python in batches of at most ``rows`` rows, to hold less in memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def split_words(texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
     """Each word's place among the distinct words, the distinct words, and each text's number of words.
 
