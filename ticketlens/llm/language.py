@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from .words import split_words, text_batches
 
 SLOTS = 1 << 17
-NOT_LETTERS = re.compile(r"[^\w\n]|[\d_]")
+# Fractions, superscripts and other numerals count as word characters, but are no letters.
+NUMERALS = "".join(c for c in map(chr, range(0x1F200)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+NOT_LETTERS = re.compile(rf"[^\w\n]|[\d_{NUMERALS}]")
 UNKNOWN = "und"
 START, END = 2, 3
 
@@ -107,17 +109,18 @@ class LanguageField:
         factor = np.exp(np.clip(score - score.max(axis=1, keepdims=True), -20, 0)) if len(words) else score
         return posteriors(factor[code], counts, np.exp(self.move)), lettered[code], counts
 
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """Each text's language and its mean posterior over the words with letters."""
+    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Each text's language, its mean posterior over the words with letters, and the mean of each word's best."""
         if not self.labels:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         posterior, lettered, counts = self.label_words(texts)
         owner = np.repeat(np.arange(len(texts)), counts)[lettered]
         sums = np.stack([np.bincount(owner, posterior[lettered, k], len(texts)) for k in range(len(self.labels))], axis=1)
         n = np.bincount(owner, minlength=len(texts))
         best = sums.argmax(axis=1)
         score = np.clip(sums[np.arange(len(texts)), best] / np.maximum(n, 1), 0, 1)
-        return [self.labels[b] if k else UNKNOWN for b, k in zip(best.tolist(), n.tolist())], score
+        sure = np.bincount(owner, posterior[lettered].max(axis=1), len(texts)) / np.maximum(n, 1)
+        return [self.labels[b] if k else UNKNOWN for b, k in zip(best.tolist(), n.tolist())], score, np.clip(sure, 0, 1)
 
 
 def fit_field(texts: list[str], languages: list[str], window: int = 48, span: int = 12, rounds: int = 3,
@@ -192,27 +195,31 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
 
 
 def predict_language(docs: DataFrame, field: LanguageField, text: str = "text", lang: str = "lang_pred",
-                     score: str = "score") -> DataFrame:
+                     score: str = "score", certainty: str | None = None) -> DataFrame:
     """Add each whole text's language and its score (0 to 1, the words' mean posterior).
 
+    ``certainty`` names a further column: how sure the field is of each word's language on average,
+    which stays high where a text changes between languages.
+
     A text that is null, empty or without letters gets ``und`` and 0.  Repeated rows
     get the same result, an empty table stays empty, and input columns with the names
     of the new ones are replaced.
     """
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, sure double")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names, scores = [], []
+        names, scores = [], [np.zeros((2, 0))]
         for texts in text_batches(batches):
             if texts:
-                found, sure = field.predict(texts)
+                found, *numbers = field.predict(texts)
                 names += found
-                scores.append(sure)
+                scores.append(np.stack(numbers))
                 continue
-            yield pa.StructArray.from_arrays(
-                [pa.array(names, pa.string()), pa.array(np.concatenate(scores) if scores else np.zeros(0))],
-                names=["lang", "score"])
-            names, scores = [], []
-
-    found = docs.select(*[c for c in docs.columns if c not in (lang, score)], predicted(F.col(text)).alias("_found"))
-    return found.select("*", F.col("_found.lang").alias(lang), F.col("_found.score").alias(score)).drop("_found")
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), *map(pa.array, np.concatenate(scores, axis=1))],
+                                             names=["lang", "score", "sure"])
+            names, scores = [], [np.zeros((2, 0))]
+
+    new = {lang: "lang", score: "score"} | ({certainty: "sure"} if certainty else {})
+    taken = {name.lower() for name in new}
+    found = docs.select(*[c for c in docs.columns if c.lower() not in taken], predicted(F.col(text)).alias("_found"))
+    return found.select("*", *[F.col(f"_found.{own}").alias(name) for name, own in new.items()]).drop("_found")

@@ -24,9 +24,9 @@ from .words import small_batches, text_batches
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 FLAT, SLOPE = 75, 25  # the normaliser in percent of a document of mean length
 BLOCK_DOCS = 1024
-BLOCKS_AT_ONCE = 32
+BLOCKS_AT_ONCE = 8
 QUERIES_AT_ONCE = 5000
-CELLS = 500_000  # scores held at once
+CELLS = 100_000  # scores held at once
 
 
 def split_terms(texts: list[str]) -> pa.LargeListArray:
@@ -157,6 +157,7 @@ def _scan_blocks(batches: Iterator[pa.RecordBatch], queries: _Queries, k: int) -
     """The best ``k`` documents of each query among the blocks of a task."""
     best = [(np.zeros(0, np.int64), pa.array([], pa.int64()))] * len(queries.ids)
     least = np.ones(len(queries.ids), np.int64)
+    pa.default_memory_pool().release_unused()  # what earlier tasks of this process held
     for batch in batches:
         blocks = [_Block({name: batch.column(name)[i].values for name in batch.schema.names[1:]},
                          batch.column("m")[i].as_py(), queries) for i in range(len(batch))]
