@@ -28,10 +28,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without letters, and those of which no language holds half."""
+    """Drop documents without letters, and those whose words are of no known language with a certainty of half."""
     field = learn_languages(queries.language_sample(queries.documents(spark, base_dir)))
-    named = predict_language(docs, field, lang="_lang", score="_score")
-    return named.where(F.col("_score") >= SURE).drop("_lang", "_score")
+    named = predict_language(docs, field, lang="_lang", score="_score", certainty="_sure")
+    return named.where(F.col("_sure") >= SURE).drop("_lang", "_score", "_sure")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
