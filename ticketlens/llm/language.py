@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from .words import split_words, text_batches
 
 SLOTS = 1 << 17
+BATCH_CHARS = 4_000_000  # each distinct word of a batch is scored once
 # Fractions, superscripts and other numerals count as word characters, but are no letters.
 NUMERALS = "".join(c for c in map(chr, range(0x1F200)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
 NOT_LETTERS = re.compile(rf"[^\w\n]|[\d_{NUMERALS}]")
@@ -107,7 +108,7 @@ class LanguageField:
         code, words, counts = split_words(texts)
         score, lettered = self.emissions(words)
         factor = np.exp(np.clip(score - score.max(axis=1, keepdims=True), -20, 0)) if len(words) else score
-        return posteriors(factor[code], counts, np.exp(self.move)), lettered[code], counts
+        return posteriors(factor.astype(np.float32)[code], counts, np.exp(self.move).astype(np.float32)), lettered[code], counts
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Each text's language, its mean posterior over the words with letters, and the mean of each word's best."""
@@ -209,7 +210,7 @@ def predict_language(docs: DataFrame, field: LanguageField, text: str = "text",
     @F.arrow_udf("lang string, score double, sure double")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names, scores = [], [np.zeros((2, 0))]
-        for texts in text_batches(batches):
+        for texts in text_batches(batches, BATCH_CHARS):
             if texts:
                 found, *numbers = field.predict(texts)
                 names += found

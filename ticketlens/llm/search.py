@@ -23,7 +23,7 @@ from .words import small_batches, text_batches
 # Bytes that belong to terms: ASCII letters and digits, A-Z as a-z, and all bytes of other characters.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 FLAT, SLOPE = 75, 25  # the normaliser in percent of a document of mean length
-BLOCK_DOCS = 1024
+BLOCK_DOCS = 512
 BLOCKS_AT_ONCE = 8
 QUERIES_AT_ONCE = 5000
 CELLS = 100_000  # scores held at once
@@ -46,6 +46,7 @@ def _sorted_counts(owner: np.ndarray, term: np.ndarray, n_terms: int) -> tuple[n
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pa.default_memory_pool().release_unused()  # what earlier tasks of this process held
     for batch in batches:
         start = 0
         for texts in text_batches([batch.column("text")]):
@@ -66,6 +67,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents with one normaliser as postings by term and count."""
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         m = batch.column("m").to_numpy()
         cuts = np.union1d(np.flatnonzero(np.diff(m)) + 1, np.arange(BLOCK_DOCS, len(m), BLOCK_DOCS))
@@ -96,7 +98,7 @@ def build_index(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
     """
     spark = docs.sparkSession
     counted = fresh_dir(spark, "term-counts")
-    with small_batches(spark):
+    with small_batches(spark, BLOCK_DOCS):
         (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
          .mapInArrow(_count_terms, "doc_id long, n long, terms array<string>, tfs array<int>").where("n > 0")
          .write.parquet(counted))
@@ -106,7 +108,7 @@ def build_index(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
     blocks = (rows.withColumn("m", m).drop("n").repartitionByRange("m", F.xxhash64("doc_id")).sortWithinPartitions("m")
               .mapInArrow(_invert, "m long, docs array<long>, terms array<string>, sizes array<int>, tfs array<int>, "
                                    "places array<int>"))
-    with small_batches(spark):
+    with small_batches(spark, BLOCK_DOCS):
         blocks.write.parquet(path)
 
 
@@ -157,7 +159,7 @@ def _scan_blocks(batches: Iterator[pa.RecordBatch], queries: _Queries, k: int) -
     """The best ``k`` documents of each query among the blocks of a task."""
     best = [(np.zeros(0, np.int64), pa.array([], pa.int64()))] * len(queries.ids)
     least = np.ones(len(queries.ids), np.int64)
-    pa.default_memory_pool().release_unused()  # what earlier tasks of this process held
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         blocks = [_Block({name: batch.column(name)[i].values for name in batch.schema.names[1:]},
                          batch.column("m")[i].as_py(), queries) for i in range(len(batch))]

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 BATCH_CHARS = 1_000_000
 
 
-def text_batches(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
-    """Arrow batches as lists of about BATCH_CHARS characters; a longer text has its own.  Nulls become empty.
+def text_batches(batches: Iterator[pa.Array], most: int = BATCH_CHARS) -> Iterator[list[str]]:
+    """Arrow batches as lists of about ``most`` characters; a longer text has its own.  Nulls become empty.
 
     The lists of one Arrow batch end with an empty list, so results can be put together again.
     """
@@ -23,7 +23,7 @@ def text_batches(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
         held, size = [], 0
         for text in batch.to_pylist():
             text = text or ""
-            if held and size + len(text) > BATCH_CHARS:
+            if held and size + len(text) > most:
                 yield held
                 held, size = [], 0
             held.append(text)
@@ -34,7 +34,7 @@ def text_batches(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int = 1024) -> Iterator[None]:
+def small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
     """Tables written in this block pass to Python in batches of at most ``rows`` rows, to hold less in memory."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(name)
