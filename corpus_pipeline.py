@@ -2,6 +2,8 @@
 
 Every stage takes the documents that the one before kept, as a written table, and all
 but the last return documents with their columns unchanged.
+Null and empty texts have no words and leave with the language stage at the latest.  Repeated rows are near
+duplicates of each other, so one stays.  Empty tables give an empty result.
 """
 
 from __future__ import annotations
