@@ -24,9 +24,9 @@ from .words import small_batches, text_batches
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 FLAT, SLOPE = 75, 25  # the normaliser in percent of a document of mean length
 BLOCK_DOCS = 512
-BLOCKS_AT_ONCE = 8
+BLOCKS_AT_ONCE = 16
 QUERIES_AT_ONCE = 5000
-CELLS = 100_000  # scores held at once
+CELLS = 20_000  # scores held at once
 
 
 def split_terms(texts: list[str]) -> pa.LargeListArray:
