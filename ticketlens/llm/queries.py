@@ -120,7 +120,7 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The class of copies and near copies (0.8 of five-word shingles aligned) that every document belongs to."""
+    """The class of copies and near copies (0.8 of their words aligned) that every document belongs to."""
     return label_near_duplicates(documents(spark, base_dir)).select("doc_id", "class_id", "class_size")
 
 
