@@ -10,9 +10,12 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
+from ticketlens.operators import rolling
+from ticketlens.operators.reports import distinct_with_counts
 from ticketlens.operators.rolling import ordered_prefix_sums, rolling_stats, running_mean_trace
 from ticketlens.operators.versions import latest_versions
 from ticketlens.streaming.clusters import places_writer
@@ -43,15 +46,24 @@ def test_prefix_sums_match_a_sorted_cumulative_sum(spark):
     assert np.array_equal(a.astype(float), b.astype(float))
 
 
-def test_rolling_mean_and_variance_match_pandas(spark):
+@pytest.mark.parametrize("n", [2, 13, 299, 300, 400, lambda rows: rows // 10])
+def test_rolling_mean_and_variance_match_pandas(spark, monkeypatch, n):
+    monkeypatch.setattr(rolling, "RUN", 4)
     rows = [(None, i, int(v)) for i, v in enumerate(np.random.default_rng(5).integers(0, 100, 300))]
-    n = 13
     got = rolling_stats(spark.createDataFrame(rows, VALUES), ["t"], "v", n).orderBy("t").toPandas()
+    n = n(300) if callable(n) else n
     s = pd.Series([r[2] for r in rows], dtype="float64")
+    assert got["t"].tolist() == list(range(300))
     assert np.allclose(got["rolling_mean"].to_numpy(dtype=float), s.rolling(n).mean().to_numpy(), equal_nan=True)
     assert np.allclose(got["rolling_var"].to_numpy(dtype=float), s.rolling(n).var().to_numpy(), equal_nan=True)
 
 
+def test_distinct_rows_differ_in_any_column_and_in_where_nulls_stand(spark):
+    rows = [(1, "a", None), (1, None, "a"), (1, "a", None), (1, "a", ""), (None, None, None), (None, None, None), (1, "", "a")]
+    got = distinct_with_counts(spark.createDataFrame(rows, "k int, x string, y string"), ["k"]).collect()
+    assert sorted((r["k"] or 0, r["_copies"]) for r in got) == [(0, 2), (1, 1), (1, 1), (1, 1), (1, 2)]
+
+
 def test_running_mean_trace_ends_at_the_group_mean(spark):
     rows = _values(200, seed=11)
     got = running_mean_trace(spark.createDataFrame(rows, VALUES), ["t", "v"], "v", ["k"]).toPandas()

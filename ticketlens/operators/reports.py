@@ -111,19 +111,23 @@ def large_groups(df: DataFrame, key: str, more_than: int, count_col: str) -> Dat
 
 # -- profiles and validation ---------------------------------------------------
 
-def distinct_with_counts(records: DataFrame, out: str = "_copies") -> DataFrame:
-    """Each distinct row once, with the number of identical input rows.
+def distinct_with_counts(records: DataFrame, keep: list[str], out: str = "_copies") -> DataFrame:
+    """``keep`` of each distinct row, with the number of identical input rows.
 
-    Exact repeats collapse in the map-side partial aggregate, so even a row
-    repeated a huge number of times moves through the shuffle only once per
-    partition.
+    Rows are told apart by ``keep`` and a 128-bit digest of all columns, nulls
+    included, so only these few values are shuffled.  Exact repeats collapse before
+    the shuffle, so even a row repeated a huge number of times moves only
+    once per partition.
     """
-    return records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias(out))
+    columns = [F.col(c) for c in records.columns]
+    digest = [F.xxhash64(F.lit(half), *columns, *[c.isNull() for c in columns]).alias(f"_digest{half}") for half in (1, 2)]
+    return (records.select(*keep, *digest).groupBy(*keep, "_digest1", "_digest2")
+            .agg(F.count(F.lit(1)).alias(out)).drop("_digest1", "_digest2"))
 
 
 def table_profile(records: DataFrame) -> DataFrame:
     """One-row health summary: counts, repeats and time range."""
-    rows = distinct_with_counts(records).withColumn("_day", us_date("issue_date"))
+    rows = distinct_with_counts(records, ["summons_number", "issue_date", "recorded_at"]).withColumn("_day", us_date("issue_date"))
     copies = F.col("_copies")
     return rows.agg(
         F.sum(copies).cast("long").alias("rows"),
@@ -151,7 +155,7 @@ def with_date_checks(records: DataFrame, late_days: int = 14) -> DataFrame:
 
 def late_arrival_report(records: DataFrame) -> DataFrame:
     """Per fiscal-year file: rows, distinct rows, amended numbers, bad dates, late rows."""
-    distinct_rows = distinct_with_counts(records)
+    distinct_rows = distinct_with_counts(records, ["summons_number", "fiscal_year", "issue_date", "recorded_at"])
     checked = with_date_checks(distinct_rows)
     copies = F.col("_copies")
 

@@ -10,6 +10,8 @@ back.  A rolling frame of n rows is then the difference of two prefix sums.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,6 +23,7 @@ from ..session import checkpointed
 from .common import broadcast_if_small
 
 _LOCAL = ["_ln", "_ls", "_lq"]
+RUN = 500
 
 
 def _local_prefix_sums(keys: list[str], value: str):
@@ -105,24 +108,42 @@ def ordered_prefix_sums(df: DataFrame, order: list[str], value: str, keys: list[
     return out.drop(*key_cols)
 
 
-def rolling_stats(df: DataFrame, order: list[str], value: str, n: int) -> DataFrame:
+def _rows_before(pref: DataFrame, n: int, columns: list[str]) -> DataFrame:
+    """Add ``_before``: the values of ``columns`` ``n`` positions earlier, null for the first ``n`` rows.
+
+    Positions that differ by a multiple of ``n`` form short runs, in which the row
+    wanted is the one before.  A run is cut after ``RUN`` rows and its last row also
+    starts the next one, so runs stay short for any ``n`` and no row needs a join.
+    """
+    place = F.col("position") - 1
+    stretch = F.floor(place / F.lit(RUN * n)).cast("long")
+    closing = place % (RUN * n) >= (RUN - 1) * n
+    runs = F.when(closing, F.array(stretch, stretch + 1)).otherwise(F.array(stretch))
+    run = Window.partitionBy("_run", F.col("position") % n).orderBy("position")
+    return (pref.withColumn("_own", stretch).withColumn("_run", F.explode(runs))
+            .withColumn("_before", F.lag(F.struct(*columns)).over(run))
+            .where("_run = _own").drop("_own", "_run"))
+
+
+def rolling_stats(df: DataFrame, order: list[str], value: str, n: int | Callable[[int], int]) -> DataFrame:
     """Mean and sample variance of ``value`` over the last ``n`` rows in ``order``.
 
-    Rows at positions below ``n`` get nulls.  Sums stay integral until the
-    final division, so there is no cancellation error in the variance.
+    ``n`` may be a function of the number of rows.  Rows at positions below ``n``
+    get nulls.  Sums stay integral until the final division, so there is no
+    cancellation error in the variance.
     """
+    pref = ordered_prefix_sums(df, order, value)
+    if callable(n):
+        n = n(pref.count())
     if n < 2:
         raise ValueError("the rolling frame needs at least 2 rows")
-    pref = ordered_prefix_sums(df, order, value)
-    prev = pref.select((F.col("position") + n).alias("_at"), F.col("cum_sum").alias("_ps"),
-                       F.col("cum_sq").alias("_pq"))
-    j = pref.join(prev, F.col("position") == F.col("_at"), "left")
+    framed = _rows_before(pref, n, ["cum_sum", "cum_sq"])
     full = F.col("position") >= n
-    s = F.col("cum_sum") - F.coalesce("_ps", F.lit(0))
-    q = F.col("cum_sq") - F.coalesce("_pq", F.lit(0))
+    s = F.col("cum_sum") - F.coalesce("_before.cum_sum", F.lit(0))
+    q = F.col("cum_sq") - F.coalesce("_before.cum_sq", F.lit(0))
     dec = "decimal(38,0)"
     num = F.lit(n).cast(dec) * q.cast(dec) - s.cast(dec) * s.cast(dec)
-    return j.select(
+    return framed.select(
         *df.columns, "position",
         F.when(full, s / F.lit(float(n))).alias("rolling_mean"),
         F.when(full, num.cast("double") / F.lit(float(n) * (n - 1))).alias("rolling_var"))

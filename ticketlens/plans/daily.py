@@ -284,9 +284,8 @@ def rolling_fine_stats(spark: SparkSession, base_dir: str, n: int | None = None)
     cur = current_tickets(spark, base_dir).withColumn("issue_day", us_date("issue_date"))
     cur = with_fine(cur.where(F.col("issue_day").isNotNull()), t.fines).select(
         "summons_number", "issue_day", "fine")
-    if n is None:
-        n = max(2, cur.count() // 356)
-    return rolling_stats(cur, ["issue_day", "summons_number"], "fine", n).select(
+    frame = n or (lambda tickets: max(2, tickets // 356))
+    return rolling_stats(cur, ["issue_day", "summons_number"], "fine", frame).select(
         "position", "summons_number", "issue_day", "fine", "rolling_mean", "rolling_var")
 
 
