@@ -12,7 +12,7 @@ import datetime as dt
 
 import pandas as pd
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ticketlens.operators.fines import with_fine
 from ticketlens.sources.schemas import FINES, SUMMONSES
@@ -159,12 +159,35 @@ def test_custom_fold_keeps_state_across_batches(spark, scratch):
     got = J.custom_fold_stream(spark, landing, base).toPandas()
     table = with_fine(_records(spark, rows), spark.read.parquet(f"{base}/fines.parquet")).toPandas()
     table["k"] = table["issuer_precinct"].fillna(-1)
+    assert len(got) == table["k"].nunique()
     for _, r in got.iterrows():
         g = table[table["k"] == (r["issuer_precinct"] if pd.notna(r["issuer_precinct"]) else -1)]["fine"]
         assert r["n"] == len(g)
         assert abs(r["mean_fine"] - g.mean()) < 1e-9 and abs(r["var_samp_fine"] - g.var(ddof=1)) < 1e-9
 
 
+def test_custom_fold_of_the_callers_own_state(spark, scratch):
+    base = _fines_dir(spark, scratch)
+    landing, work = f"{scratch}/landing", f"{scratch}/fold"
+    newest = StructType([StructField("newest", LongType())])
+    output = StructType([StructField("issuer_precinct", IntegerType()), StructField("newest", LongType())])
+
+    def fold():
+        return J.custom_fold_stream(
+            spark, landing, base, work=work, columns=("summons_number",), start=(0,), state_schema=newest, output_schema=output,
+            step=lambda state, chunk: (max(state[0], int(chunk["summons_number"].max())),), merge=max,
+            emit=lambda key, state: {"issuer_precinct": key[0], "newest": state[0]}, parts=3)
+
+    rows = _rows(0, 20)
+    for part in (rows[12:], rows[:12]):  # the second run resumes with older records
+        _land(spark, landing, part)
+        got = {r["issuer_precinct"]: r["newest"] for r in fold().collect()}
+    want = {}
+    for r in _records(spark, rows).select("issuer_precinct", "summons_number").collect():
+        want[r[0]] = max(want.get(r[0], 0), r[1])
+    assert got == want
+
+
 def test_upsert_never_lets_an_older_record_replace_a_newer_one(spark, scratch):
     landing = f"{scratch}/landing"
     new = {"summons_number": 7, "violation_code": 14, "recorded_at": T0 + dt.timedelta(days=2)}

@@ -25,7 +25,7 @@ from ..sources.upserts import CurrentTable
 from . import running as R
 from .clusters import (CENTRES, PLACE_DAYS, POINTS, evolve_clusters, kmeans_writer, label_points,
                        places_writer)
-from .fold import fold_stream, moments_step
+from .fold import fold_stream, merge_moments, merged_states, moments_step
 from .sinks import (aggregate_stream, current_aggregate, read_log, record_stream,
                     run_until_caught_up, write_file_table)
 from .trace import trace_writer
@@ -187,18 +187,21 @@ def _moments_row(key: tuple, state: tuple) -> dict:
 
 
 def custom_fold_stream(spark: SparkSession, landing: str, base_dir: str, files_per_trigger: int = 1,
-                       work: str | None = None, step=None, start: tuple = (0, 0.0, 0.0),
-                       state_schema: StructType = FOLD_STATE, output_schema: StructType = FOLD_OUTPUT,
-                       emit=_moments_row) -> DataFrame:
-    """Fold each issuing precinct's priced records with a caller's ``step`` function.
+                       work: str | None = None, columns: tuple[str, ...] = ("fine",), step=moments_step("fine"),
+                       merge=merge_moments, start: tuple = (0, 0.0, 0.0), state_schema: StructType = FOLD_STATE,
+                       output_schema: StructType = FOLD_OUTPUT, emit=_moments_row, parts: int = 16) -> DataFrame:
+    """Fold ``columns`` of each issuing precinct's priced records with a caller's ``step`` and ``merge`` functions.
 
     The default fold keeps (count, mean, sum of squared deviations) of the
-    fine and emits the count, mean and sample variance.
+    fine and emits the count, mean and sample variance.  The records of a precinct are
+    dealt to ``parts`` states by their numbers, so a busy precinct is not one task's work.
+    ``parts`` must stay the same when a job resumes from its ``work`` folder.
     """
     work = _work(spark, work, "stream-fold")
-    sdf = _priced(spark, landing, base_dir, files_per_trigger)
-    folded = fold_stream(sdf, [KEY], step or moments_step("fine"), start, state_schema, output_schema, emit)
-    return _aggregate(spark, folded, work, [KEY])
+    part = F.pmod(F.xxhash64("summons_number"), F.lit(parts)).cast("int").alias("part")
+    sdf = _priced(spark, landing, base_dir, files_per_trigger).select(KEY, part, *columns)
+    states = _aggregate(spark, fold_stream(sdf, [KEY, "part"], step, start, state_schema), work, [KEY, "part"])
+    return merged_states(states, [KEY], merge, state_schema, output_schema, emit)
 
 
 def _locator(spark: SparkSession, base_dir: str):
