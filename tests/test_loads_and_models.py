@@ -6,17 +6,18 @@ import csv
 import datetime
 import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ticketlens.operators.ml import (BASE_FEATURES, boosted_trees, fit_gaussian_nb, fold_scores, kmeans_locations,
                                      nb_predict, walk_forward_logistic)
 from ticketlens.plans.enrichment import run_enrich_weather
 from ticketlens.plans.tickets import ingest_records
-from ticketlens.sources.files import convert_csv_files, materialize_if_absent, write_partitions_resumable
+from ticketlens.sources.files import convert_csv_files, materialize_if_absent, read_csv_by_name, write_partitions_resumable
 
 
 def test_a_load_resumes_and_a_new_one_replaces_its_years(spark, scratch):
@@ -61,6 +62,24 @@ def test_kmeans_finds_separate_places_or_says_so(spark):
         kmeans_locations(points.withColumn("lon", F.col("lon") * 3), k=3, max_rounds=1, tol=-1.0)
 
 
+def test_one_csv_file_is_read_in_many_blocks(spark, scratch):
+    """Made-up text with quotes and line breaks, some longer than a block of 200 bytes."""
+    rng = random.Random(6)
+    rows = [(i, "".join(rng.choices(["a", ",", '"', "\n", " ", "long words "], k=rng.choice([0, 3, 30, 150]))) or None, f"end {i}")
+            for i in range(300)]
+    with open(f"{scratch}/notes.csv", "w", newline="") as out:
+        csv.writer(out, lineterminator="\n").writerows([("number", "note", "last"), *rows])
+    schema = StructType([StructField("last", StringType()), StructField("note", StringType()), StructField("number", LongType())])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        assert spark.read.text(f"{scratch}/notes.csv").rdd.getNumPartitions() > 50
+        got = read_csv_by_name(spark, f"{scratch}/notes.csv", schema).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r["number"], r["note"], r["last"]) for r in got) == rows
+
+
 def test_csv_columns_go_by_name_and_finished_files_stay(spark, scratch):
     """The texts are made up to hold every character that CSV treats in a special way."""
     schema = StructType.fromDDL("id bigint, note string, at timestamp_ntz")

@@ -50,15 +50,48 @@ def write_partitions_resumable(df: DataFrame, target: str, part_col: str, load:
     return written
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, ``number`` (from 1) and ``record``: the CSV records of every file, whose quoted text may hold line breaks.
+
+    A file is read in blocks by many tasks.  No task can tell by itself whether its block begins
+    inside quotes, so each block's lines are numbered for both cases, and the
+    numbers of quotes in the blocks before it decide.  Only records of several lines are put together again.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"))
+    so_far = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = (lines.withColumn("quotes", quotes).withColumn("odd", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
+             .withColumn("if_outside", F.sum(1 - F.col("odd")).over(so_far)).withColumn("if_inside", F.sum("odd").over(so_far)))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # one row per block
+    blocks = (lines.groupBy("file", "block").agg(
+        F.sum("quotes").alias("quotes"), F.max("if_outside").alias("if_outside"), F.max("if_inside").alias("if_inside"))
+        .withColumn("inside", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
+        .withColumn("records", F.when(F.col("inside") == 0, F.col("if_outside")).otherwise(F.col("if_inside")))
+        .select("file", "block", "inside", F.coalesce(F.sum("records").over(before), F.lit(0)).alias("earlier")))
+    placed = lines.join(blocks, ["file", "block"]).select(
+        "file", "block", "line", "value",
+        (F.col("earlier") + F.when(F.col("inside") == 0, F.col("if_outside")).otherwise(F.col("if_inside"))).alias("number"),
+        ((F.col("odd") == F.col("inside")) & (F.col("quotes") % 2 == 0)).alias("whole"))
+    pieces = placed.where("NOT whole").groupBy("file", "number").agg(
+        F.array_sort(F.collect_list(F.struct("block", "line", "value"))).alias("lines"))
+    return placed.where("whole").select("file", "number", F.col("value").alias("record")).union(
+        pieces.select("file", "number", F.array_join("lines.value", "\n")))
+
+
 def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Header CSV as a table of ``schema``, its columns found by their names in the header.
 
     Text stays as it is, with commas, quotes and line breaks; empty fields are null.  A missing column, or a
-    value that is not of its column's type, is an error.
+    value that is not of its column's type, is an error.  Files of one folder have the same header.
     """
-    rows = (spark.read.options(header=True, inferSchema=False, multiLine=True, quote='"', escape='"', lineSep="\n")
-            .csv(path))
-    return rows.select(*[F.nullif(F.col(f"`{f.name}`"), F.lit("")).cast(f.dataType).alias(f.name) for f in schema])
+    options = {"quote": '"', "escape": '"'}
+    header = spark.read.options(header=True, inferSchema=False, multiLine=True, lineSep="\n", **options).csv(path).columns
+    text = ", ".join(f"`{name.replace('`', '``')}` STRING" for name in header)
+    rows = (csv_records(spark, path).where("number > 1 AND record <> ''")
+            .select(F.from_csv("record", text, {**options, "maxCharsPerColumn": "-1"}).alias("row")))
+    return rows.select(*[F.nullif(F.col(f"row.`{f.name}`"), F.lit("")).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def convert_csv_files(spark: SparkSession, files: dict[str, str], target: str, schema: StructType) -> DataFrame:
