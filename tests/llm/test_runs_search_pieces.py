@@ -17,6 +17,7 @@ from ticketlens.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from ticketlens.llm.queries import RANKED_DOCUMENTS_SQL, ranked_documents
 from ticketlens.llm.runs import find_runs
 from ticketlens.llm.search import build_index, search_index
+from ticketlens.llm.words import small_batches
 from ticketlens.llm.tokenizer import load_tokenizer
 from ticketlens.session import fresh_dir
 
@@ -144,3 +145,11 @@ def test_piece_columns(spark, library):
     for row in coded.collect():
         assert row["ids"] == library.encode(row["text"] or "") and row["decoded"] == library.decode(row["ids"])
     assert encode_pieces(docs.limit(0), file).count() == 0
+
+
+def test_wide_rows_are_read_in_small_batches(spark):
+    names = ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")
+    before = [spark.conf.get(name) for name in names]
+    with small_batches(spark, 7):
+        assert [spark.conf.get(name) for name in names] == ["7", "7"]
+    assert [spark.conf.get(name) for name in names] == before

@@ -27,6 +27,8 @@ BLOCK_DOCS = 512
 BLOCKS_AT_ONCE = 16
 QUERIES_AT_ONCE = 5000
 CELLS = 20_000  # scores held at once
+# Parquet looks at a page's size after 100 rows at first, and (de)compresses whole pages outside the heap: blocks are too wide for that.
+WIDE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.block.size.row.check.min": 1}
 
 
 def split_terms(texts: list[str]) -> pa.LargeListArray:
@@ -45,6 +47,16 @@ def _sorted_counts(owner: np.ndarray, term: np.ndarray, n_terms: int) -> tuple[n
     return pairs // max(n_terms, 1), pairs % max(n_terms, 1), counts
 
 
+def _packed(numbers: np.ndarray) -> pa.BinaryArray:
+    """One value with all the numbers: as bytes they take far less room in Spark's rows than as an array."""
+    return pa.array([numbers.astype(np.int32).tobytes()], pa.binary())
+
+
+def _numbers(packed: pa.BinaryArray) -> np.ndarray:
+    """The numbers of all values, end to end."""
+    return np.frombuffer(b"".join(packed.to_pylist()), np.int32)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pa.default_memory_pool().release_unused()  # what earlier tasks of this process held
     for batch in batches:
@@ -57,11 +69,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             coded = terms.flatten().dictionary_encode()
             owner, term, tf = _sorted_counts(np.repeat(np.arange(len(texts)), n),
                                              coded.indices.to_numpy().astype(np.int64), len(coded.dictionary))
-            ends = pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)), pa.int32())
+            ends = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
+            words = pa.ListArray.from_arrays(ends, coded.dictionary.take(pa.array(term)).cast(pa.string()))
+            tfs = [None, pa.py_buffer(4 * ends), pa.py_buffer(tf.astype(np.int32))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(start, len(texts)), pa.array(n, pa.int64()),
-                 pa.ListArray.from_arrays(ends, coded.dictionary.take(pa.array(term)).cast(pa.string())),
-                 pa.ListArray.from_arrays(ends, pa.array(tf, pa.int32()))], ["doc_id", "n", "terms", "tfs"])
+                 pc.binary_join(words, " "), pa.Array.from_buffers(pa.binary(), len(texts), tfs)],
+                ["doc_id", "n", "terms", "tfs"])
             start += len(texts)
 
 
@@ -73,15 +87,15 @@ def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.union1d(np.flatnonzero(np.diff(m)) + 1, np.arange(BLOCK_DOCS, len(m), BLOCK_DOCS))
         for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(m)]):
             rows = batch.slice(first, last - first)
-            terms, tfs = rows.column("terms"), rows.column("tfs").flatten().to_numpy()
+            terms, tfs = pc.split_pattern(rows.column("terms"), " "), _numbers(rows.column("tfs"))
             coded = terms.flatten().dictionary_encode()
             code = coded.indices.to_numpy()
             doc = np.repeat(np.arange(len(rows), dtype=np.int32), np.diff(terms.offsets.to_numpy()))
             order = np.lexsort((tfs, code))
             sizes = np.bincount(code, minlength=len(coded.dictionary))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([m[first]]), _one_list(rows.column("doc_id")), _one_list(coded.dictionary),
-                 _one_list(sizes.astype(np.int32)), _one_list(tfs[order]), _one_list(doc[order])],
+                [pa.array([m[first]]), _one_list(rows.column("doc_id")), pc.binary_join(_one_list(coded.dictionary), " "),
+                 _packed(sizes), _packed(tfs[order]), _packed(doc[order])],
                 ["m", "docs", "terms", "sizes", "tfs", "places"])
 
 
@@ -100,16 +114,15 @@ def build_index(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
     counted = fresh_dir(spark, "term-counts")
     with small_batches(spark, BLOCK_DOCS):
         (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-         .mapInArrow(_count_terms, "doc_id long, n long, terms array<string>, tfs array<int>").where("n > 0")
-         .write.parquet(counted))
+         .mapInArrow(_count_terms, "doc_id long, n long, terms string, tfs binary").where("n > 0")
+         .write.options(**WIDE_ROWS).parquet(counted))
     rows = spark.read.parquet(counted)
     n_docs, n_terms = rows.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(1))).first()
     m = F.expr(f"{FLAT} + ({SLOPE} * n * {n_docs}L) div {n_terms}L")
     blocks = (rows.withColumn("m", m).drop("n").repartitionByRange("m", F.xxhash64("doc_id")).sortWithinPartitions("m")
-              .mapInArrow(_invert, "m long, docs array<long>, terms array<string>, sizes array<int>, tfs array<int>, "
-                                   "places array<int>"))
+              .mapInArrow(_invert, "m long, docs array<long>, terms string, sizes binary, tfs binary, places binary"))
     with small_batches(spark, BLOCK_DOCS):
-        blocks.write.parquet(path)
+        blocks.write.options(**WIDE_ROWS).parquet(path)
 
 
 class _Queries:
@@ -128,14 +141,15 @@ class _Queries:
 class _Block:
     """Documents with one normaliser.  ``bound`` is the most that one of them can score for each query."""
 
-    def __init__(self, row: dict[str, pa.Array], m: int, queries: _Queries):
-        self.docs = row["docs"]
-        self.tfs, self.places = row["tfs"].to_numpy(), row["places"].to_numpy()
+    def __init__(self, row: pa.RecordBatch, queries: _Queries):
+        self.docs, m = row.column("docs").flatten(), row.column("m")[0].as_py()
+        self.tfs, self.places = _numbers(row.column("tfs")), _numbers(row.column("places"))
         counts = np.flatnonzero(np.bincount(self.tfs))
         self.impact = np.zeros(counts[-1] + 1, np.int64)  # computed once per count
         self.impact[counts] = 1_000_000_000 * counts // (1000 * counts + 12 * m)
-        place = pc.index_in(queries.vocabulary, row["terms"]).fill_null(-1).to_numpy()[queries.term]
-        sizes = row["sizes"].to_numpy()
+        terms = pc.split_pattern(row.column("terms"), " ").flatten()
+        place = pc.index_in(queries.vocabulary, terms).fill_null(-1).to_numpy()[queries.term]
+        sizes = _numbers(row.column("sizes"))
         self.size = np.where(place >= 0, sizes[place], 0)
         self.end = np.cumsum(sizes, dtype=np.int64)[place]
         highest = self.impact[self.tfs[self.end - 1]]  # a term's postings go by ascending count
@@ -161,8 +175,7 @@ def _scan_blocks(batches: Iterator[pa.RecordBatch], queries: _Queries, k: int) -
     least = np.ones(len(queries.ids), np.int64)
     pa.default_memory_pool().release_unused()
     for batch in batches:
-        blocks = [_Block({name: batch.column(name)[i].values for name in batch.schema.names[1:]},
-                         batch.column("m")[i].as_py(), queries) for i in range(len(batch))]
+        blocks = [_Block(batch.slice(i, 1), queries) for i in range(len(batch))]
         for block in sorted(blocks, key=lambda b: -b.bound.max(initial=0)):
             open_ = np.flatnonzero(block.bound >= least)
             step = max(1, CELLS // len(block.docs))
@@ -211,12 +224,22 @@ def search_index(spark: SparkSession, path: str, queries: DataFrame, k: int = 20
     return result
 
 
+def _count_holders(batches: Iterator[pa.RecordBatch], wanted: pa.Array) -> Iterator[pa.RecordBatch]:
+    """For each block, the ``wanted`` terms in it and the number of documents that hold each."""
+    for batch in batches:
+        for i in range(len(batch)):
+            terms = pc.split_pattern(batch.column("terms").slice(i, 1), " ").flatten()
+            held = pc.is_in(terms, wanted)
+            yield pa.RecordBatch.from_arrays(
+                [terms.filter(held), pa.array(_numbers(batch.column("sizes").slice(i, 1))).filter(held)], ["term", "holders"])
+
+
 def _search_block(index: DataFrame, queries: list[tuple], n_docs: int, k: int) -> DataFrame:
-    wanted = sorted({t for terms in split_terms([text or "" for _, text in queries]).to_pylist() for t in terms})
+    wanted = split_terms([text or "" for _, text in queries]).flatten().unique().cast(pa.string())
     spark = index.sparkSession
-    df = (index.select(F.explode(F.arrays_zip("terms", "sizes")).alias("t")).select("t.*")
-          .join(F.broadcast(spark.createDataFrame([(t,) for t in wanted], "terms string")), "terms")
-          .groupBy("terms").agg(F.sum("sizes")).collect())
+    with small_batches(spark, BLOCKS_AT_ONCE):
+        df = (index.select("terms", "sizes").mapInArrow(lambda batches: _count_holders(batches, wanted), "term string, holders int")
+              .groupBy("term").agg(F.sum("holders")).collect())
     weights = {term: math.floor(1000 * math.log((2 * n_docs + 2) / (2 * n + 1))) for term, n in sorted(df)}
     own = _Queries(queries, weights)
     best = fresh_dir(spark, "best-of-blocks")

@@ -35,14 +35,19 @@ def text_batches(batches: Iterator[pa.Array], most: int = BATCH_CHARS) -> Iterat
 
 @contextmanager
 def small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Tables written in this block pass to Python in batches of at most ``rows`` rows, to hold less in memory."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, rows)
+    """Tables written in this block are read and passed to Python in batches of at most ``rows`` rows, to hold less in memory.
+
+    A batch of the Parquet reader holds all arrays of its rows, so its size matters where rows are wide.
+    """
+    names = ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")
+    before = {name: spark.conf.get(name) for name in names}
+    for name in names:
+        spark.conf.set(name, rows)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def split_words(texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
