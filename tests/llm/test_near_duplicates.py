@@ -106,6 +106,18 @@ def test_near_copies_are_found_among_many_texts_that_share_a_passage(spark):
     assert got == {i: i for i in range(150)} | {150 + i: i for i in range(30)} | {180 + i: 180 for i in range(81)}
 
 
+def test_near_copies_that_meet_in_crowded_buckets_alone_are_found(spark):
+    """Made-up texts: 150 hold one long passage; 30 have a near copy that shares no other five words in a row with them."""
+    rng = random.Random(3)
+    passage = made_up(rng, 90)
+    own = [made_up(rng, 45) for _ in range(150)]
+    near = [[word if at % 2 else made_up(rng, 1)[0] for at, word in enumerate(words)] for words in own[:30]]
+    texts = [" ".join(words + passage) for words in own + near]
+    got = {r["doc_id"]: r["class_id"] for r in label_near_duplicates(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {i: i for i in range(150)} | {150 + i: i for i in range(30)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, 100 + i) for i in range(1, 20)] + [(7, 7)]
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

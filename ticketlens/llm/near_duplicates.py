@@ -8,6 +8,7 @@ from math import ceil
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from .components import components
 SHINGLE = 5
 BANDS = 32
 FEW = 16  # in a bucket of so many texts, all pairs are compared; a larger one is divided
+BINS = 128
+BLOCK = 1000  # texts of a bucket that are looked at together with as many others
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -108,6 +111,59 @@ def aligned_similarity(a: list[bytes], b: list[bytes], least: float) -> float:
     return n / longer if n >= need else 0.0
 
 
+def word_bins(text: str) -> bytes:
+    """The number of words in each of ``BINS`` bins by their hash, 255 at most."""
+    words = np.fromiter(map(crc32, text.encode().split()), np.int64)
+    return np.minimum(np.bincount(words % BINS, minlength=BINS), 255).astype(np.uint8).tobytes()
+
+
+def possible_pairs(texts: pd.DataFrame, others: pd.DataFrame | None, least: float) -> pd.DataFrame:
+    """Pairs with different labels that may be alike: no pair that is left out reaches ``least``.
+
+    ``texts`` are paired with ``others``, or among themselves.  Words that one text has more of in a bin than the
+    other cannot align, which bounds the aligned words from above.
+    """
+    right = texts if others is None else others
+    bins, size = np.frombuffer(b"".join(right["bins"]), np.uint8).reshape(-1, BINS), right["words"].to_numpy()
+    rest, label = size - bins.sum(axis=1, dtype=np.int64), right["label"].to_numpy()
+    found = []
+    for at, text in enumerate(texts.itertuples(index=False)):
+        own = np.frombuffer(text.bins, np.uint8)
+        start = at + 1 if others is None else 0
+        shared = np.minimum(own, bins[start:]).sum(axis=1, dtype=np.int64)
+        most = shared + np.minimum(rest[start:], text.words - own.sum(dtype=np.int64))
+        near = np.flatnonzero((most >= least * np.maximum(size[start:], text.words) - 1e-9) & (label[start:] != text.label))
+        if len(near):
+            met = right.iloc[start + near]
+            found.append(pd.DataFrame({"a": [text.key] * len(met), "b": met["key"].to_numpy(), "label": [text.label] * len(met),
+                                       "a_words": text.words, "b_words": met["words"].to_numpy()}))
+    return pd.concat(found) if found else pd.DataFrame(columns=["a", "b", "label", "a_words", "b_words"])
+
+
+def _unlinked_pairs(crowded: DataFrame, texts: DataFrame, links: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts in one of the ``crowded`` buckets that ``links`` do not join yet and that may be alike.
+
+    A bucket is cut into blocks, and each two blocks are one group, so no task holds a whole bucket.
+    """
+    bins = F.arrow_udf(lambda texts: pa.array([word_bins(t) for t in texts.to_pylist()], pa.binary()), "binary")
+    named = crowded.join(components(links), F.col("key") == F.col("node"), "left").select(
+        "bucket", "members", "key", "words", F.coalesce("root", "key").alias("label"))
+    mixed = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    named = named.join(mixed, "bucket", "left_semi")
+    counted = texts.join(named.select("key").distinct(), "key", "left_semi").select("key", bins("text").alias("bins"))
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    placed = named.join(counted, "key").withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+
+    def pairs(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, one, two = group
+        return possible_pairs(rows[rows["block"] == one], None if one == two else rows[rows["block"] == two], least)
+
+    return placed.groupBy("bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")).applyInPandas(
+        pairs, "a binary, b binary, label binary, a_words int, b_words int").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "label", "a_words", "b_words")
+
+
 def _links(docs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
     """Verified links (a, b) between texts that share a bucket, enough of them to join every class.
 
@@ -116,8 +172,8 @@ def _links(docs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
     to one leader get its label, and only texts of different labels are compared from then on.
     In a bucket of few texts these are all pairs.  A bucket of many texts is divided by
     the next values of their sketches, twice as many each time, and its parts are treated
-    alike.  So work grows with a bucket's size and not with its square.  Texts
-    that only share a passage soon part, while near copies have other buckets to meet in.
+    alike, which joins most near copies at little cost.  Then all pairs of a large bucket that are
+    not joined yet are compared, but for those whose words show that they cannot be alike.
     """
     spark = docs.sparkSession
 
@@ -180,7 +236,10 @@ def _links(docs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
         depth = min(2 * depth, BANDS)
         members = stored(bucketed(many.join(sketches.select("key", "values"), "key"), depth), "members")
         if not members.take(1):
-            return found.select("a", "b")
+            break
+    found = found.select("a", "b")
+    rest = _unlinked_pairs(first.where(F.col("members") > FEW), texts, found, least)
+    return found.union(compared(rest).select("a", "b"))
 
 
 def duplicate_classes(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
