@@ -118,6 +118,16 @@ def test_near_copies_that_meet_in_crowded_buckets_alone_are_found(spark):
     assert got == {i: i for i in range(150)} | {150 + i: i for i in range(30)}
 
 
+def test_one_text_stays_of_near_copies_that_meet_in_crowded_buckets_alone(spark):
+    """Made-up texts: 60 hold one long passage, and 20 of them have a near copy."""
+    rng = random.Random(5)
+    passage = made_up(rng, 90)
+    own = [made_up(rng, 45) for _ in range(60)]
+    near = [[word if at % 2 else made_up(rng, 1)[0] for at, word in enumerate(words)] for words in own[:20]]
+    docs = spark.createDataFrame([(i, " ".join(words + passage)) for i, words in enumerate(own + near)], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in drop_near_duplicates(docs).collect()) == list(range(60))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, 100 + i) for i in range(1, 20)] + [(7, 7)]
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
