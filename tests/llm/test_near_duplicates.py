@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import pandas as pd
 import pytest
 
 from ticketlens.llm.components import components
-from ticketlens.llm.near_duplicates import aligned_similarity, aligned_words, drop_near_duplicates, label_near_duplicates
+from ticketlens.llm.near_duplicates import (aligned_similarity, aligned_words, drop_near_duplicates, label_near_duplicates,
+                                            possible_pairs, shared_words, word_bins)
 
 
 def plain_alignment(a, b) -> int:
@@ -48,6 +51,26 @@ def test_alignment_matches_plain_dynamic_programming():
     assert aligned_similarity([], [], 0.8) == aligned_similarity([b"a"], [], 0.8) == 0.0
 
 
+def test_word_counts_leave_out_no_pair_that_is_alike():
+    """Made-up texts of few different words: most pairs are left out unaligned, and none that would reach 0.8."""
+    rng = random.Random(6)
+    stock = made_up(rng, 60)
+    texts = [rng.choices(stock, k=rng.randint(60, 90)) for _ in range(40)]
+    texts += [edited(rng, text, 8) for text in texts[:20]]
+    rows = pd.DataFrame({"key": range(60), "words": map(len, texts), "label": [i % 50 for i in range(60)],
+                         "bins": [word_bins(" ".join(text)) for text in texts]})
+    words = [[w.encode() for w in text] for text in texts]
+    alike = {(i, j) for i in range(60) for j in range(i + 1, 60) if i % 50 != j % 50 and aligned_similarity(words[i], words[j], 0.8)}
+    for i in range(60):
+        for j in range(i):
+            assert plain_alignment(words[i], words[j]) <= shared_words(Counter(words[i]), Counter(words[j]))
+    among = possible_pairs(rows, None, 0.8)
+    between = possible_pairs(rows[:30], rows[30:], 0.8)
+    assert len(alike) >= 20 and alike <= set(zip(among["a"], among["b"])) and len(among) < 400
+    assert {(i, j) for i, j in alike if i < 30 <= j} <= set(zip(between["a"], between["b"]))
+    assert not len(possible_pairs(rows[:1], None, 0.8)) and (among["a_label"] != among["b_label"]).all()
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     """Made-up texts: copies, chains of near copies, a shared passage in unlike texts, and odd rows."""

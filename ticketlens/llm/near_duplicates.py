@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from math import ceil
@@ -18,7 +19,7 @@ from .components import components
 
 SHINGLE = 5
 BANDS = 32
-FEW = 16  # in a bucket of so many texts, all pairs are compared; a larger one is divided
+FEW = 16  # in a bucket of so many texts, all pairs are compared at once
 BINS = 128
 BLOCK = 1000  # texts of a bucket that are looked at together with as many others
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -117,6 +118,11 @@ def word_bins(text: str) -> bytes:
     return np.minimum(np.bincount(words % BINS, minlength=BINS), 255).astype(np.uint8).tobytes()
 
 
+def shared_words(a: Counter[bytes], b: Counter[bytes]) -> int:
+    """Words that two texts have in common, in any order: no more can align."""
+    return sum(min(a[word], b[word]) for word in a.keys() & b.keys())
+
+
 def possible_pairs(texts: pd.DataFrame, others: pd.DataFrame | None, least: float) -> pd.DataFrame:
     """Pairs with different labels that may be alike: no pair that is left out reaches ``least``.
 
@@ -124,56 +130,62 @@ def possible_pairs(texts: pd.DataFrame, others: pd.DataFrame | None, least: floa
     other cannot align, which bounds the aligned words from above.
     """
     right = texts if others is None else others
-    bins, size = np.frombuffer(b"".join(right["bins"]), np.uint8).reshape(-1, BINS), right["words"].to_numpy()
-    rest, label = size - bins.sum(axis=1, dtype=np.int64), right["label"].to_numpy()
-    found = []
-    for at, text in enumerate(texts.itertuples(index=False)):
-        own = np.frombuffer(text.bins, np.uint8)
+    own_bins, bins = (np.frombuffer(b"".join(side["bins"]), np.uint8).reshape(-1, BINS) for side in (texts, right))
+    own_size, size = texts["words"].to_numpy(np.int64), right["words"].to_numpy(np.int64)
+    own_rest, rest = own_size - own_bins.sum(axis=1, dtype=np.int64), size - bins.sum(axis=1, dtype=np.int64)
+    codes, _ = pd.factorize(pd.concat([texts["label"], right["label"]]))
+    own_label, label = codes[:len(texts)], codes[len(texts):]
+    one, two = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for at in range(len(texts)):
         start = at + 1 if others is None else 0
-        shared = np.minimum(own, bins[start:]).sum(axis=1, dtype=np.int64)
-        most = shared + np.minimum(rest[start:], text.words - own.sum(dtype=np.int64))
-        near = np.flatnonzero((most >= least * np.maximum(size[start:], text.words) - 1e-9) & (label[start:] != text.label))
-        if len(near):
-            met = right.iloc[start + near]
-            found.append(pd.DataFrame({"a": [text.key] * len(met), "b": met["key"].to_numpy(), "label": [text.label] * len(met),
-                                       "a_words": text.words, "b_words": met["words"].to_numpy()}))
-    return pd.concat(found) if found else pd.DataFrame(columns=["a", "b", "label", "a_words", "b_words"])
+        longer, shorter = np.maximum(size[start:], own_size[at]), np.minimum(size[start:], own_size[at])
+        near = start + np.flatnonzero((label[start:] != own_label[at]) & (shorter >= least * longer - 1e-9))
+        most = np.minimum(own_bins[at], bins[near]).sum(axis=1, dtype=np.int64) + np.minimum(rest[near], own_rest[at])
+        near = near[most >= least * np.maximum(size[near], own_size[at]) - 1e-9]
+        one.append(np.full(len(near), at))
+        two.append(near)
+    left, right = texts.iloc[np.concatenate(one)], right.iloc[np.concatenate(two)]
+    return pd.DataFrame({f"{side}{name}": rows[column].to_numpy() for side, rows in (("a", left), ("b", right))
+                         for name, column in (("", "key"), ("_label", "label"), ("_words", "words"))})
 
 
-def _unlinked_pairs(crowded: DataFrame, texts: DataFrame, links: DataFrame, least: float) -> DataFrame:
-    """All pairs of texts in one of the ``crowded`` buckets that ``links`` do not join yet and that may be alike.
+def _unlinked_pairs(crowded: DataFrame, texts: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts in one of the ``crowded`` buckets that are in different ``classes`` and may be alike.
 
     A bucket is cut into blocks, and each two blocks are one group, so no task holds a whole bucket.
     """
     bins = F.arrow_udf(lambda texts: pa.array([word_bins(t) for t in texts.to_pylist()], pa.binary()), "binary")
-    named = crowded.join(components(links), F.col("key") == F.col("node"), "left").select(
+    named = crowded.join(classes, F.col("key") == F.col("node"), "left").select(
         "bucket", "members", "key", "words", F.coalesce("root", "key").alias("label"))
     mixed = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     named = named.join(mixed, "bucket", "left_semi")
     counted = texts.join(named.select("key").distinct(), "key", "left_semi").select("key", bins("text").alias("bins"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     placed = named.join(counted, "key").withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        "other", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumn(
+        "one", F.least("block", "other")).withColumn("two", F.greatest("block", "other"))
 
     def pairs(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, one, two = group
         return possible_pairs(rows[rows["block"] == one], None if one == two else rows[rows["block"] == two], least)
 
-    return placed.groupBy("bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")).applyInPandas(
-        pairs, "a binary, b binary, label binary, a_words int, b_words int").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "label", "a_words", "b_words")
+    # Blocks are few rows but much work, so they are dealt to all tasks and not to as few as their size asks for.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = placed.repartition(tasks, "bucket", "one", "two").groupBy("bucket", "one", "two").applyInPandas(
+        pairs, "a binary, a_label binary, a_words int, b binary, b_label binary, b_words int")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "a_words", "b_words", F.struct(
+        F.least("a_label", "b_label").alias("a"), F.greatest("a_label", "b_label").alias("b")).alias("label"))
 
 
-def _links(docs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
-    """Verified links (a, b) between texts that share a bucket, enough of them to join every class.
+def _linked_texts(docs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """``(node, root)`` for every text that verified links join to others; linked texts share a bucket.
 
     First every text of a bucket is compared with the bucket's leader: the text that shares
     most buckets with most others, such as the original of many edited copies.  Texts linked
     to one leader get its label, and only texts of different labels are compared from then on.
-    In a bucket of few texts these are all pairs.  A bucket of many texts is divided by
-    the next values of their sketches, twice as many each time, and its parts are treated
-    alike, which joins most near copies at little cost.  Then all pairs of a large bucket that are
-    not joined yet are compared, but for those whose words show that they cannot be alike.
+    In a bucket of few texts these are all pairs.  That joins most near copies at little cost, since
+    a text is in many buckets.  Then all pairs of a large bucket that are not joined yet are compared,
+    but for those whose words show that they cannot be alike.
     """
     spark = docs.sparkSession
 
@@ -184,17 +196,18 @@ def _links(docs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        words = lru_cache(64)(lambda text: text.encode().split())  # one side comes in runs of the same text
-        for left, right in batches:
-            yield pa.array([aligned_similarity(words(a), words(b), least) > 0
-                            for a, b in zip(left.to_pylist(), right.to_pylist())], pa.bool_())
+        @lru_cache(64)  # one side comes in runs of the same text
+        def counted(text: str) -> tuple[list[bytes], Counter[bytes]]:
+            words = text.encode().split()
+            return words, Counter(words)
 
-    def bucketed(rows: DataFrame, depth: int) -> DataFrame:
-        """``rows`` in buckets of texts that share ``depth`` values from their band's on, without lone texts."""
-        shared = F.slice(F.concat("values", "values"), F.col("band") + 1, depth)
-        placed = rows.withColumn("bucket", F.xxhash64("band", shared)).drop("values")
-        sizes = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-        return placed.join(sizes, "bucket")
+        def near(one: str, two: str) -> bool:
+            (a, a_counts), (b, b_counts) = counted(one), counted(two)
+            enough = shared_words(a_counts, b_counts) >= least * max(len(a), len(b)) - 1e-9
+            return enough and aligned_similarity(a, b, least) > 0
+
+        for left, right in batches:
+            yield pa.array([near(a, b) for a, b in zip(left.to_pylist(), right.to_pylist())], pa.bool_())
 
     def compared(pairs: DataFrame) -> DataFrame:
         """The linked ones of ``pairs`` (a, b, label)."""
@@ -203,43 +216,36 @@ def _links(docs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
         both = once.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
         return stored(both.where(alike("a_text", "b_text")).select("a", "b", "label"), "links")
 
-    in_bands = sketches.select("key", "words", "values", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
-    first = stored(bucketed(in_bands, 1), "buckets")
-    popular = first.groupBy("key").agg((-F.sum("members")).alias("turn"))
-    members = stored(first.join(popular, "key").withColumn("label", F.struct("turn", "key")), "members")
+    placed = sketches.select("key", "words", F.posexplode("values").alias("band", "value")).select(
+        "key", "words", F.xxhash64("band", "value").alias("bucket"))
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = stored(placed.join(sizes, "bucket"), "buckets")
+    popular = buckets.groupBy("key").agg((-F.sum("members")).alias("turn"))
+    members = stored(buckets.join(popular, "key"), "members")
     texts = stored(docs.select(F.unhex(F.md5("text")).alias("key"), "text")
                    .join(popular, "key", "left_semi").dropDuplicates(["key"]), "texts")
-    depth, found = 1, None
-    while True:
-        leaders = members.groupBy("bucket").agg(F.min(F.struct("turn", "key", "words", "label")).alias("leader"))
-        led = members.join(leaders, "bucket")
-        links = compared(led.where("label <> leader.label").select(
-            F.col("leader.key").alias("a"), F.col("key").alias("b"), F.col("leader.label").alias("label"),
-            F.col("leader.words").alias("a_words"), F.col("words").alias("b_words")))
-        found = links if found is None else found.union(links)
-        joined = links.groupBy(F.col("b").alias("key")).agg(F.min("label").alias("joined"))
-        led = stored(led.join(joined, "key", "left").withColumn("label", F.coalesce("joined", "label")).drop("joined"), "led")
-
-        few = (led.where((F.col("members") <= FEW) & (F.col("members") > 2) & (F.col("key") != F.col("leader.key")))
-               .groupBy("bucket").agg(F.collect_list(F.struct("key", "words", "label")).alias("texts")))
-        pairs = (few.select("texts", F.explode("texts").alias("x")).select("x", F.explode("texts").alias("y"))
-                 .where("x.key < y.key AND x.label <> y.label"))
-        found = found.union(compared(pairs.select(
-            F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.label").alias("label"),
-            F.col("x.words").alias("a_words"), F.col("y.words").alias("b_words"))))
-
-        many = led.where(F.col("members") > FEW)
-        if depth == BANDS:  # no values are left to divide by: texts unlike the leader get the next one
-            many = many.where("key <> leader.key AND label <> leader.label")
-        mixed = many.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
-        many = many.join(mixed, "bucket", "left_semi").select("key", "words", "band", "turn", "label")
-        depth = min(2 * depth, BANDS)
-        members = stored(bucketed(many.join(sketches.select("key", "values"), "key"), depth), "members")
-        if not members.take(1):
-            break
-    found = found.select("a", "b")
-    rest = _unlinked_pairs(first.where(F.col("members") > FEW), texts, found, least)
-    return found.union(compared(rest).select("a", "b"))
+
+    leaders = members.groupBy("bucket").agg(F.min(F.struct("turn", "key", "words")).alias("leader"))
+    led = members.join(leaders, "bucket").where("key <> leader.key")
+    links = compared(led.select(
+        F.col("leader.key").alias("a"), F.col("key").alias("b"), F.struct("leader.turn", "leader.key").alias("label"),
+        F.col("leader.words").alias("a_words"), F.col("words").alias("b_words")))
+    joined = links.groupBy(F.col("b").alias("key")).agg(F.min("label").alias("joined"))
+    few = (led.where((F.col("members") <= FEW) & (F.col("members") > 2)).join(joined, "key", "left")
+           .withColumn("label", F.coalesce("joined", F.struct("turn", "key")))
+           .groupBy("bucket").agg(F.collect_list(F.struct("key", "words", "label")).alias("texts")))
+    pairs = (few.select("texts", F.explode("texts").alias("x")).select("x", F.explode("texts").alias("y"))
+             .where("x.key < y.key AND x.label <> y.label"))
+    more = compared(pairs.select(
+        F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.label").alias("label"),
+        F.col("x.words").alias("a_words"), F.col("y.words").alias("b_words")))
+
+    classes = stored(components(links.union(more).select("a", "b")), "classes")
+    rest = compared(_unlinked_pairs(buckets.where(F.col("members") > FEW), texts, classes, least))
+    merged = components(rest.select("label.a", "label.b").distinct()).toDF("class", "whole")
+    single = merged.join(classes, F.col("class") == F.col("node"), "left_anti").select(F.col("class").alias("node"), "class")
+    return classes.select("node", F.col("root").alias("class")).union(single).join(merged, "class", "left").select(
+        "node", F.coalesce("whole", "class").alias("root"))
 
 
 def duplicate_classes(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -255,12 +261,16 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id
 
     @F.arrow_udf("struct<values: array<long>, words: int>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @lru_cache(16)  # many rows may hold the same text
+        def sketched(text: str) -> tuple[np.ndarray, int]:
+            words = text.encode().split()
+            return order_min_hash(labelled_shingles(words)), len(words)
+
         for batch in batches:
             values, counts = np.empty((len(batch), BANDS), np.int64), []
             for own, text in zip(values, batch):
-                words = text.as_py().encode().split()
-                counts.append(len(words))
-                own[:] = order_min_hash(labelled_shingles(words))
+                own[:], n = sketched(text.as_py())
+                counts.append(n)
             ends = pa.array(np.arange(len(batch) + 1) * BANDS, pa.int32())
             yield pa.StructArray.from_arrays(
                 [pa.ListArray.from_arrays(ends, pa.array(values.ravel())), pa.array(counts, pa.int32())], ["values", "words"])
@@ -270,7 +280,7 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id
     copies.groupBy("key").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"),
                               F.first("sketch").alias("sketch")).select("*", "sketch.*").drop("sketch").write.parquet(path)
     sketches = spark.read.parquet(path)
-    groups = components(_links(rows, sketches, least))
+    groups = _linked_texts(rows, sketches, least)
     named = (sketches.select("key", "least_id", "copies").join(groups, F.col("key") == F.col("node"), "left")
              .select("key", F.coalesce("root", "key").alias("root"), "least_id", "copies"))
     classes = named.groupBy("root").agg(F.min("least_id").alias("class_id"), F.sum("copies").alias("class_size"))
