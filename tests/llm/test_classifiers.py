@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from ticketlens.llm.language import posteriors
-from ticketlens.llm.quality import FactorisationMachine
+from ticketlens.llm.quality import FactorisationMachine, features, sorted_features
 from ticketlens.llm.queries import (held_out, language_labels, language_sample, quality_sample, quality_scores,
                                     rule_verdicts)
 from ticketlens.llm.language import learn_languages, predict_language
@@ -69,6 +69,18 @@ def test_languages_held_out(spark, data_root):
     assert np.mean([r["lang_pred"] == truth[r["doc_id"]] for r in rows]) > 0.97
 
 
+def test_features_of_many_texts_are_those_of_each_text():
+    texts = TEXTS * 12  # over a million characters, so they are taken apart in several lists
+    lengths = [None if i % 5 == 0 else i for i in range(len(texts))]
+    column, value, sizes = sorted_features(texts, lengths)
+    start = 0
+    for text, length, size in zip(texts, lengths, sizes):
+        _, want, numbers = features([text], [length])
+        assert column[start:start + size].tolist() == want.tolist() and value[start:start + size] == pytest.approx(numbers)
+        start += size
+    assert start == len(column) == len(value)
+
+
 def test_quality_held_out(spark, data_root):
     base = f"{data_root}/sf0.1"
     labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{base}/labels.parquet").collect()}

@@ -41,6 +41,23 @@ def features(texts: list[str], lengths: list[int]) -> tuple[np.ndarray, np.ndarr
             np.concatenate([np.sqrt(n / counts[row]), share.ravel(), np.full(len(step), 0.3)]))
 
 
+def sorted_features(texts: list[str], lengths: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Columns and values of the features, text by text, and how many each text has.
+
+    Few texts are taken apart at a time, since their words need far more memory than their features.
+    """
+    columns, values, sizes, at = [], [], [], 0
+    for part in text_batches([pa.array(texts, pa.large_string())]):
+        if part:
+            row, column, value = features(part, lengths[at:at + len(part)])
+            order = np.argsort(row, kind="stable")
+            columns.append(column[order].astype(np.int32))
+            values.append(value[order])
+            sizes.append(np.bincount(row, minlength=len(part)))
+            at += len(part)
+    return np.concatenate(columns), np.concatenate(values), np.concatenate(sizes)
+
+
 @dataclass
 class FactorisationMachine:
     """Bias, linear weights and one low-rank vector for each feature."""
@@ -70,9 +87,8 @@ def fit_machine(texts: list[str], lengths: list[int], labels: np.ndarray, rank:
     if not len(texts) or labels.min() == labels.max():
         model.bias = 4.0 if not len(texts) or labels[0] else -4.0
         return model
-    row, column, value = features(texts, lengths)
-    order = np.argsort(row, kind="stable")
-    column, value, ends = column[order], value[order], np.append(0, np.cumsum(np.bincount(row, minlength=len(texts))))
+    column, value, sizes = sorted_features(texts, lengths)
+    ends = np.append(0, np.cumsum(sizes))
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
     seen, seen_linear, seen_bias = np.full((WIDTH, rank), 1e-3), np.full(WIDTH, 1e-3), 1e-3
     for _ in range(rounds):
