@@ -7,15 +7,17 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ticketlens.operators.ml import least_squares, predict_linear
 from ticketlens.operators.versions import latest_versions
 from ticketlens.plans.refresh import TicketTables
-from ticketlens.sources.files import read_sorted_csv, write_sorted_csv
+from ticketlens.sources.files import _count_quotes, read_sorted_csv, write_sorted_csv
 from ticketlens.sources.upserts import CurrentTable
 
 T0 = dt.datetime(2022, 1, 1)
@@ -60,6 +62,23 @@ def test_parts_grow_slower_than_batches(spark, scratch):
     assert len(table._parts().folders) <= 3 and table.read().count() == 9
 
 
+def test_a_batch_is_written_once(spark, scratch):
+    table = CurrentTable(spark, scratch)
+    for i in range(2):
+        table.merge(_records(spark, 40, i), "stream", str(i))
+    assert len(list(Path(scratch).glob("part-*"))) == 2 and len(table._parts().folders) == 1
+
+
+def test_quotes_are_counted_over_the_batches_of_a_block():
+    lines = [("a", 0, '"x'), ("a", 0, "y"), ("a", 0, 'z"'), ("a", 0, "n"), ("a", 9, 'm"'), ("a", 9, "k"), ("b", 9, '"')]
+    rows = pa.table({"value": [v for *_, v in lines], "file": [f for f, *_ in lines], "block": [b for _, b, _ in lines],
+                     "line": range(len(lines))})
+    want = [(1, 0, 1, 0), (0, 1, 1, 1), (1, 1, 1, 2), (0, 0, 2, 2), (1, 0, 1, 0), (0, 1, 1, 1), (1, 0, 1, 0)]
+    for size in (1, 2, 3, 7):
+        got = pa.Table.from_batches(_count_quotes(iter(rows.to_batches(max_chunksize=size))))
+        assert [tuple(r.values()) for r in got.select(["quotes", "odd", "if_outside", "if_inside"]).to_pylist()] == want
+
+
 def test_a_stopped_load_is_done_again(spark, scratch, monkeypatch):
     fines = spark.createDataFrame([(14, 115, 100), (21, 65, 45)], "violation_code int, fine_96th_below int, fine_other_streets int")
     old = spark.createDataFrame([(1, 14, "03/01/2022", T0), (2, 14, "03/01/2022", T0), (2, 14, "03/01/2022", T0)], RECORDS)

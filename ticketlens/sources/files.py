@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -50,27 +54,47 @@ def write_partitions_resumable(df: DataFrame, target: str, part_col: str, load:
     return written
 
 
+LINES = "value string, file string, block long, line long, quotes long, odd long, if_outside long, if_inside long"
+
+
+def _count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each line its quotes, whether those before it in its block are odd in number, and the lines that begin
+    outside and inside quotes up to it, as seen from the block's begin.  A block's lines come one after the other."""
+    now, quoted, outside, inside = None, 0, 0, 0
+    for batch in batches:
+        file, block = batch.column("file").to_pylist(), batch.column("block").to_numpy()
+        quotes = pc.count_substring(batch.column("value"), '"').to_numpy().astype(np.int64)
+        new = [0, *(i for i in range(1, len(block)) if block[i] != block[i - 1] or file[i] != file[i - 1]), len(block)]
+        added = np.zeros((3, len(block)), np.int64)
+        for start, end in zip(new, new[1:]):
+            if start < end:
+                if now != (file[start], block[start]):
+                    now, quoted, outside, inside = (file[start], block[start]), 0, 0, 0
+                so_far = quoted + np.cumsum(quotes[start:end])
+                odd = (so_far - quotes[start:end]) % 2
+                added[:, start:end] = odd, outside + np.cumsum(1 - odd), inside + np.cumsum(odd)
+                quoted, outside, inside = int(so_far[-1]), int(added[1, end - 1]), int(added[2, end - 1])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(quotes), *map(pa.array, added)],
+                                         [*batch.schema.names, "quotes", "odd", "if_outside", "if_inside"])
+
+
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """``file``, ``number`` (from 1) and ``record``: the CSV records of every file, whose quoted text may hold line breaks.
 
     A file is read in blocks by many tasks.  No task can tell by itself whether its block begins
     inside quotes, so each block's lines are numbered for both cases, and the
-    numbers of quotes in the blocks before it decide.  Only records of several lines are put together again.
+    numbers of quotes in the blocks before it decide.  Only records of several lines are shuffled, to be put together again.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"))
-    so_far = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    lines = (lines.withColumn("quotes", quotes).withColumn("odd", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
-             .withColumn("if_outside", F.sum(1 - F.col("odd")).over(so_far)).withColumn("if_inside", F.sum("odd").over(so_far)))
+        F.monotonically_increasing_id().alias("line")).mapInArrow(_count_quotes, LINES)
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # one row per block
     blocks = (lines.groupBy("file", "block").agg(
         F.sum("quotes").alias("quotes"), F.max("if_outside").alias("if_outside"), F.max("if_inside").alias("if_inside"))
         .withColumn("inside", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
         .withColumn("records", F.when(F.col("inside") == 0, F.col("if_outside")).otherwise(F.col("if_inside")))
         .select("file", "block", "inside", F.coalesce(F.sum("records").over(before), F.lit(0)).alias("earlier")))
-    placed = lines.join(blocks, ["file", "block"]).select(
+    placed = lines.join(F.broadcast(blocks), ["file", "block"]).select(
         "file", "block", "line", "value",
         (F.col("earlier") + F.when(F.col("inside") == 0, F.col("if_outside")).otherwise(F.col("if_inside"))).alias("number"),
         ((F.col("odd") == F.col("inside")) & (F.col("quotes") % 2 == 0)).alias("whole"))
