@@ -1,8 +1,9 @@
 """A stored table with one current row per key, updated by merging batches.
 
 A merged batch is one more part: a folder with the batch's newest row per key.  A new
-part absorbs its neighbour while that is at most twice as large, so the number of parts grows with the
-logarithm of the number of batches, and so does the number of times that a row is rewritten.  Reads merge the
+part absorbs its neighbour while that is at most half as large again, so the number of parts grows with the
+logarithm of the table's size, and so does the number of times that a row is rewritten.  A batch is written once,
+together with the parts that it absorbs.  Reads merge the
 parts; a compacted table has one and is read as it is.  A merge writes its part first and then a new
 version of the list of parts, so a stopped merge leaves the table as it was, and the last batch of each source,
 which the list names, is not merged again.  Folders that a newer list no longer names stay until their owner removes them.
@@ -55,12 +56,18 @@ class CurrentTable:
         if fs.exists(final) or not fs.rename(draft, final):
             raise RuntimeError(f"{self.path} was changed by another job")
 
-    def _read(self, folders: list[tuple[str, int]]) -> DataFrame:
-        rows = [self.spark.read.parquet(f"{self.path}/{name}") for name, _ in folders]
+    def _stored(self, folders: list[tuple[str, int]]) -> list[DataFrame]:
+        return [self.spark.read.parquet(f"{self.path}/{name}") for name, _ in folders]
+
+    def _newest(self, rows: list[DataFrame]) -> DataFrame:
         merged = rows[0]
         for more in rows[1:]:
             merged = merged.unionByName(more)
-        return latest_versions(merged, self.key, self.version_col) if len(rows) > 1 else merged
+        return latest_versions(merged, self.key, self.version_col)
+
+    def _read(self, folders: list[tuple[str, int]]) -> DataFrame:
+        rows = self._stored(folders)
+        return self._newest(rows) if len(rows) > 1 else rows[0]
 
     def _write(self, rows: DataFrame) -> tuple[str, int]:
         name = f"part-{uuid.uuid4().hex}"
@@ -72,14 +79,11 @@ class CurrentTable:
         parts = self._parts()
         if parts.merged.get(source) == batch:
             return
-        folders = [*parts.folders, self._write(latest_versions(rows, self.key, self.version_col))]
-        last = len(folders) - 1
-        size = folders[last][1]
-        while last and folders[last - 1][1] <= 2 * size:
-            last -= 1
-            size += folders[last][1]
-        if last < len(folders) - 1:
-            folders[last:] = [self._write(self._read(folders[last:]))]
+        first, size = len(parts.folders), rows.count()
+        while first and parts.folders[first - 1][1] <= 1.5 * size:
+            first -= 1
+            size += parts.folders[first][1]
+        folders = [*parts.folders[:first], self._write(self._newest([*self._stored(parts.folders[first:]), rows]))]
         self._commit(_Parts(parts.version + 1, folders, {**parts.merged, source: batch}))
 
     def compact(self) -> None:
