@@ -71,6 +71,15 @@ def test_word_counts_leave_out_no_pair_that_is_alike():
     assert not len(possible_pairs(rows[:1], None, 0.8)) and (among["a_label"] != among["b_label"]).all()
 
 
+def test_a_word_repeated_very_often_does_not_make_texts_alike():
+    """Made-up texts that share 500 of 800 words, all the same one: no pair can reach 0.8."""
+    rng = random.Random(7)
+    texts = [" ".join(made_up(rng, 300) + ["again"] * 500) for _ in range(12)]
+    rows = pd.DataFrame({"key": range(12), "words": 800, "label": range(12), "bins": [word_bins(text) for text in texts]})
+    assert not len(possible_pairs(rows, None, 0.8))
+    assert len(possible_pairs(rows, None, 0.6)) == 66
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     """Made-up texts: copies, chains of near copies, a shared passage in unlike texts, and odd rows."""

@@ -20,7 +20,7 @@ from .components import components
 SHINGLE = 5
 BANDS = 32
 FEW = 16  # in a bucket of so many texts, all pairs are compared at once
-BINS = 128
+BINS, FEW_BINS = 1024, 128
 BLOCK = 1000  # texts of a bucket that are looked at together with as many others
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -113,9 +113,9 @@ def aligned_similarity(a: list[bytes], b: list[bytes], least: float) -> float:
 
 
 def word_bins(text: str) -> bytes:
-    """The number of words in each of ``BINS`` bins by their hash, 255 at most."""
+    """The number of words in each of ``BINS`` bins by their hash, 65,535 at most."""
     words = np.fromiter(map(crc32, text.encode().split()), np.int64)
-    return np.minimum(np.bincount(words % BINS, minlength=BINS), 255).astype(np.uint8).tobytes()
+    return np.minimum(np.bincount(words % BINS, minlength=BINS), 65535).astype(np.uint16).tobytes()
 
 
 def shared_words(a: Counter[bytes], b: Counter[bytes]) -> int:
@@ -127,26 +127,33 @@ def possible_pairs(texts: pd.DataFrame, others: pd.DataFrame | None, least: floa
     """Pairs with different labels that may be alike: no pair that is left out reaches ``least``.
 
     ``texts`` are paired with ``others``, or among themselves.  Words that one text has more of in a bin than the
-    other cannot align, which bounds the aligned words from above.
+    other cannot align, which bounds the aligned words from above.  ``FEW_BINS`` bins, which are quick to compare, are
+    looked at first.  ``shared`` is that bound as a share of the longer text.
     """
     right = texts if others is None else others
-    own_bins, bins = (np.frombuffer(b"".join(side["bins"]), np.uint8).reshape(-1, BINS) for side in (texts, right))
+    own_bins, bins = (np.frombuffer(b"".join(side["bins"]), np.uint16).reshape(-1, BINS) for side in (texts, right))
+    own_few, few = (every.reshape(-1, BINS // FEW_BINS, FEW_BINS).sum(axis=1, dtype=np.int32) for every in (own_bins, bins))
     own_size, size = texts["words"].to_numpy(np.int64), right["words"].to_numpy(np.int64)
     own_rest, rest = own_size - own_bins.sum(axis=1, dtype=np.int64), size - bins.sum(axis=1, dtype=np.int64)
     codes, _ = pd.factorize(pd.concat([texts["label"], right["label"]]))
     own_label, label = codes[:len(texts)], codes[len(texts):]
-    one, two = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    one, two, shares = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
     for at in range(len(texts)):
         start = at + 1 if others is None else 0
         longer, shorter = np.maximum(size[start:], own_size[at]), np.minimum(size[start:], own_size[at])
         near = start + np.flatnonzero((label[start:] != own_label[at]) & (shorter >= least * longer - 1e-9))
-        most = np.minimum(own_bins[at], bins[near]).sum(axis=1, dtype=np.int64) + np.minimum(rest[near], own_rest[at])
-        near = near[most >= least * np.maximum(size[near], own_size[at]) - 1e-9]
+        for own, every in ((own_few, few), (own_bins, bins)):
+            most = np.minimum(own[at], every[near]).sum(axis=1, dtype=np.int64) + np.minimum(rest[near], own_rest[at])
+            longer = np.maximum(size[near], own_size[at])
+            likely = most >= least * longer - 1e-9
+            near, share = near[likely], most[likely] / longer[likely]
         one.append(np.full(len(near), at))
         two.append(near)
+        shares.append(share)
     left, right = texts.iloc[np.concatenate(one)], right.iloc[np.concatenate(two)]
     return pd.DataFrame({f"{side}{name}": rows[column].to_numpy() for side, rows in (("a", left), ("b", right))
-                         for name, column in (("", "key"), ("_label", "label"), ("_words", "words"))})
+                         for name, column in (("", "key"), ("_label", "label"), ("_words", "words"))}
+                        | {"shared": np.concatenate(shares)})
 
 
 def _unlinked_pairs(crowded: DataFrame, texts: DataFrame, classes: DataFrame, least: float) -> DataFrame:
@@ -172,8 +179,8 @@ def _unlinked_pairs(crowded: DataFrame, texts: DataFrame, classes: DataFrame, le
     # Blocks are few rows but much work, so they are dealt to all tasks and not to as few as their size asks for.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = placed.repartition(tasks, "bucket", "one", "two").groupBy("bucket", "one", "two").applyInPandas(
-        pairs, "a binary, a_label binary, a_words int, b binary, b_label binary, b_words int")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "a_words", "b_words", F.struct(
+        pairs, "a binary, a_label binary, a_words int, b binary, b_label binary, b_words int, shared double")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "a_words", "b_words", "shared", F.struct(
         F.least("a_label", "b_label").alias("a"), F.greatest("a_label", "b_label").alias("b")).alias("label"))
 
 
@@ -185,7 +192,8 @@ def _linked_texts(docs: DataFrame, sketches: DataFrame, least: float) -> DataFra
     to one leader get its label, and only texts of different labels are compared from then on.
     In a bucket of few texts these are all pairs.  That joins most near copies at little cost, since
     a text is in many buckets.  Then all pairs of a large bucket that are not joined yet are compared,
-    but for those whose words show that they cannot be alike.
+    but for those whose words show that they cannot be alike.  Of the pairs between two classes the likeliest comes first:
+    if it joins them, the others need no comparison.
     """
     spark = docs.sparkSession
 
@@ -241,8 +249,16 @@ def _linked_texts(docs: DataFrame, sketches: DataFrame, least: float) -> DataFra
         F.col("x.words").alias("a_words"), F.col("y.words").alias("b_words")))
 
     classes = stored(components(links.union(more).select("a", "b")), "classes")
-    rest = compared(_unlinked_pairs(buckets.where(F.col("members") > FEW), texts, classes, least))
-    merged = components(rest.select("label.a", "label.b").distinct()).toDF("class", "whole")
+    pairs = stored(_unlinked_pairs(buckets.where(F.col("members") > FEW), texts, classes, least).dropDuplicates(["a", "b"]), "pairs")
+    likeliest = pairs.groupBy("label").agg(F.max(F.struct("shared", "a", "b", "a_words", "b_words")).alias("pair")).select(
+        "pair.*", "label")
+    first = compared(likeliest)
+    joined = components(first.select("label.a", "label.b").distinct())
+    apart = (pairs.join(joined.toDF("one", "one_root"), F.col("label.a") == F.col("one"), "left")
+             .join(joined.toDF("two", "two_root"), F.col("label.b") == F.col("two"), "left")
+             .where(F.coalesce("one_root", "label.a") != F.coalesce("two_root", "label.b")))
+    rest = compared(apart.join(likeliest.select("a", "b"), ["a", "b"], "left_anti"))
+    merged = components(first.union(rest).select("label.a", "label.b").distinct()).toDF("class", "whole")
     single = merged.join(classes, F.col("class") == F.col("node"), "left_anti").select(F.col("class").alias("node"), "class")
     return classes.select("node", F.col("root").alias("class")).union(single).join(merged, "class", "left").select(
         "node", F.coalesce("whole", "class").alias("root"))
