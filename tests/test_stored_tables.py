@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ticketlens.operators.ml import least_squares, predict_linear
 from ticketlens.operators.versions import latest_versions
 from ticketlens.plans.refresh import TicketTables
+from ticketlens.sources import upserts
 from ticketlens.sources.files import _count_quotes, read_sorted_csv, write_sorted_csv
 from ticketlens.sources.upserts import CurrentTable
 
@@ -55,6 +56,15 @@ def test_merged_batches_give_the_newest_versions(spark, scratch, sizes):
     assert table.read().where("summons_number = 1").first()["violation_code"] == 99
 
 
+def test_a_large_table_is_merged_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upserts, "TASK_ROWS", 4)
+    records = _records(spark, 120)
+    table = CurrentTable(spark, scratch)
+    table.merge(records, "stream", "0")
+    assert len(table.read().inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert _rows(table.read()) == _rows(latest_versions(records))
+
+
 def test_parts_grow_slower_than_batches(spark, scratch):
     table = CurrentTable(spark, scratch)
     for i in range(9):

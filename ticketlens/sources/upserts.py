@@ -16,12 +16,15 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, field
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.versions import latest_versions
 from .files import _fs_and_path
 
+TASK_ROWS = 500_000  # about the most rows that one task merges
+
 
 @dataclass
 class _Parts:
@@ -59,15 +62,19 @@ class CurrentTable:
     def _stored(self, folders: list[tuple[str, int]]) -> list[DataFrame]:
         return [self.spark.read.parquet(f"{self.path}/{name}") for name, _ in folders]
 
-    def _newest(self, rows: list[DataFrame]) -> DataFrame:
+    def _newest(self, rows: list[DataFrame], size: int) -> DataFrame:
+        """The newest of ``size`` rows per key.  A large table is merged by more tasks, not by larger ones."""
         merged = rows[0]
         for more in rows[1:]:
             merged = merged.unionByName(more)
+        tasks = ceil(size / TASK_ROWS)
+        if tasks > int(self.spark.conf.get("spark.sql.shuffle.partitions")):
+            merged = merged.repartition(tasks, self.key)
         return latest_versions(merged, self.key, self.version_col)
 
     def _read(self, folders: list[tuple[str, int]]) -> DataFrame:
         rows = self._stored(folders)
-        return self._newest(rows) if len(rows) > 1 else rows[0]
+        return self._newest(rows, sum(n for _, n in folders)) if len(rows) > 1 else rows[0]
 
     def _write(self, rows: DataFrame) -> tuple[str, int]:
         name = f"part-{uuid.uuid4().hex}"
@@ -83,7 +90,7 @@ class CurrentTable:
         while first and parts.folders[first - 1][1] <= 1.5 * size:
             first -= 1
             size += parts.folders[first][1]
-        folders = [*parts.folders[:first], self._write(self._newest([*self._stored(parts.folders[first:]), rows]))]
+        folders = [*parts.folders[:first], self._write(self._newest([*self._stored(parts.folders[first:]), rows], size))]
         self._commit(_Parts(parts.version + 1, folders, {**parts.merged, source: batch}))
 
     def compact(self) -> None:
