@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from ticketlens.llm.components import components
-from ticketlens.llm.near_duplicates import (aligned_similarity, aligned_words, drop_near_duplicates, label_near_duplicates,
-                                            possible_pairs, shared_words, word_bins)
+from ticketlens.llm.near_duplicates import (aligned_similarity, aligned_words, drop_near_duplicates, joining_links,
+                                            label_near_duplicates, possible_pairs, shared_words, word_bins)
 
 
 def plain_alignment(a, b) -> int:
@@ -80,6 +81,19 @@ def test_a_word_repeated_very_often_does_not_make_texts_alike():
     assert len(possible_pairs(rows, None, 0.6)) == 66
 
 
+def test_links_of_a_crowded_bucket_grow_with_its_texts_and_not_with_its_pairs():
+    """Made-up texts: 60 near copies of one original have 1,770 pairs alike, and 59 links join them all."""
+    rng = random.Random(9)
+    original = made_up(rng, 100)
+    texts = [" ".join(edited(rng, original, 4)) for _ in range(60)] + [" ".join(made_up(rng, 100)) for _ in range(20)]
+    rows = pd.DataFrame({"words": [len(text.split()) for text in texts], "label": [b"%d" % i for i in range(80)], "text": texts,
+                         "band": 1, "values": [np.array([i, 0]) for i in range(80)]})
+    for links in (joining_links(rows, None, 0.8), joining_links(rows[:1], rows[1:60], 0.8)):
+        assert len(links) == 59 and {*links["a"], *links["b"]} == {b"%d" % i for i in range(60)}
+    met_before = rows.assign(values=[np.array([7, 0])] * 80)
+    assert not len(joining_links(met_before, None, 0.8))
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     """Made-up texts: copies, chains of near copies, a shared passage in unlike texts, and odd rows."""

@@ -22,6 +22,7 @@ BANDS = 32
 FEW = 16  # in a bucket of so many texts, all pairs are compared at once
 BINS, FEW_BINS = 1024, 128
 BLOCK = 1000  # texts of a bucket that are looked at together with as many others
+BLOCK_WORDS = 2_000_000  # fewer, if they are long
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -156,32 +157,69 @@ def possible_pairs(texts: pd.DataFrame, others: pd.DataFrame | None, least: floa
                         | {"shared": np.concatenate(shares)})
 
 
-def _unlinked_pairs(crowded: DataFrame, texts: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """All pairs of texts in one of the ``crowded`` buckets that are in different ``classes`` and may be alike.
+def counted_words(text: str) -> tuple[list[bytes], Counter[bytes]]:
+    words = text.encode().split()
+    return words, Counter(words)
+
+
+def alike(one: tuple[list[bytes], Counter[bytes]], two: tuple[list[bytes], Counter[bytes]], least: float) -> bool:
+    """Whether at least ``least`` of the longer text's words align."""
+    (a, a_counts), (b, b_counts) = one, two
+    return shared_words(a_counts, b_counts) >= least * max(len(a), len(b)) - 1e-9 and aligned_similarity(a, b, least) > 0
+
+
+def joining_links(texts: pd.DataFrame, others: pd.DataFrame | None, least: float) -> pd.DataFrame:
+    """Pairs of labels ``(a, b)`` that join all labels with texts alike: fewer pairs than labels.
+
+    ``texts`` of one bucket are compared with ``others`` of it, or among themselves, the likeliest pairs first.  Two texts
+    whose labels are joined by then need no comparison.  Neither do those that meet in the bucket of an earlier band too.
+    """
+    rows = texts if others is None else pd.concat([texts, others])
+    band, label, text, values = rows["band"].max(), rows["label"].tolist(), rows["text"].tolist(), rows["values"].tolist()
+    placed = pd.DataFrame({"key": range(len(rows)), "words": rows["words"].to_numpy(), "label": label, "bins": map(word_bins, text)})
+    pairs = possible_pairs(placed[:len(texts)], None if others is None else placed[len(texts):], least)
+    pairs = pairs.sort_values("shared", ascending=False, kind="stable")
+    counted = lru_cache(64)(lambda at: counted_words(text[at]))
+    above = {name: name for name in label}
+
+    def top(name: bytes) -> bytes:
+        while above[name] != name:
+            above[name] = name = above[above[name]]
+        return name
+
+    links = []
+    for a, b in zip(pairs["a"].tolist(), pairs["b"].tolist()):
+        one, two = top(label[a]), top(label[b])
+        if one != two and not (values[a][:band] == values[b][:band]).any() and alike(counted(a), counted(b), least):
+            above[one] = two
+            links.append((label[a], label[b]))
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
+def _class_links(crowded: DataFrame, sketches: DataFrame, texts: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """Links ``(a, b)`` that join those of the ``classes`` that have texts alike in one of the ``crowded`` buckets.
 
     A bucket is cut into blocks, and each two blocks are one group, so no task holds a whole bucket.
     """
-    bins = F.arrow_udf(lambda texts: pa.array([word_bins(t) for t in texts.to_pylist()], pa.binary()), "binary")
     named = crowded.join(classes, F.col("key") == F.col("node"), "left").select(
-        "bucket", "members", "key", "words", F.coalesce("root", "key").alias("label"))
+        "bucket", "band", "members", "total", "key", "words", F.coalesce("root", "key").alias("label"))
     mixed = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     named = named.join(mixed, "bucket", "left_semi")
-    counted = texts.join(named.select("key").distinct(), "key", "left_semi").select("key", bins("text").alias("bins"))
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    placed = named.join(counted, "key").withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumn(
-        "one", F.least("block", "other")).withColumn("two", F.greatest("block", "other"))
-
-    def pairs(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    whole = texts.join(named.select("key").distinct(), "key", "left_semi").join(sketches.select("key", "values"), "key")
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("total") / BLOCK_WORDS)).cast("int")
+    placed = named.join(whole, "key").withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        "bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+        "block", "band", "words", "label", "text", "values")
+
+    def links(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, one, two = group
-        return possible_pairs(rows[rows["block"] == one], None if one == two else rows[rows["block"] == two], least)
+        return joining_links(rows[rows["block"] == one], None if one == two else rows[rows["block"] == two], least)
 
     # Blocks are few rows but much work, so they are dealt to all tasks and not to as few as their size asks for.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = placed.repartition(tasks, "bucket", "one", "two").groupBy("bucket", "one", "two").applyInPandas(
-        pairs, "a binary, a_label binary, a_words int, b binary, b_label binary, b_words int, shared double")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "a_words", "b_words", "shared", F.struct(
-        F.least("a_label", "b_label").alias("a"), F.greatest("a_label", "b_label").alias("b")).alias("label"))
+    return placed.repartition(tasks, "bucket", "one", "two").groupBy("bucket", "one", "two").applyInPandas(
+        links, "a binary, b binary")
 
 
 def _linked_texts(docs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
@@ -192,8 +230,7 @@ def _linked_texts(docs: DataFrame, sketches: DataFrame, least: float) -> DataFra
     to one leader get its label, and only texts of different labels are compared from then on.
     In a bucket of few texts these are all pairs.  That joins most near copies at little cost, since
     a text is in many buckets.  Then all pairs of a large bucket that are not joined yet are compared,
-    but for those whose words show that they cannot be alike.  Of the pairs between two classes the likeliest comes first:
-    if it joins them, the others need no comparison.
+    but for those whose words show that they cannot be alike.
     """
     spark = docs.sparkSession
 
@@ -203,30 +240,21 @@ def _linked_texts(docs: DataFrame, sketches: DataFrame, least: float) -> DataFra
         return spark.read.parquet(path)
 
     @F.arrow_udf("boolean")
-    def alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        @lru_cache(64)  # one side comes in runs of the same text
-        def counted(text: str) -> tuple[list[bytes], Counter[bytes]]:
-            words = text.encode().split()
-            return words, Counter(words)
-
-        def near(one: str, two: str) -> bool:
-            (a, a_counts), (b, b_counts) = counted(one), counted(two)
-            enough = shared_words(a_counts, b_counts) >= least * max(len(a), len(b)) - 1e-9
-            return enough and aligned_similarity(a, b, least) > 0
-
+    def near(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        counted = lru_cache(64)(counted_words)  # one side comes in runs of the same text
         for left, right in batches:
-            yield pa.array([near(a, b) for a, b in zip(left.to_pylist(), right.to_pylist())], pa.bool_())
+            yield pa.array([alike(counted(a), counted(b), least) for a, b in zip(left.to_pylist(), right.to_pylist())], pa.bool_())
 
     def compared(pairs: DataFrame) -> DataFrame:
         """The linked ones of ``pairs`` (a, b, label)."""
         close = pairs.where(F.least("a_words", "b_words") >= least * F.greatest("a_words", "b_words") - 1e-9)
         once = close.groupBy("a", "b").agg(F.min("label").alias("label"))
         both = once.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
-        return stored(both.where(alike("a_text", "b_text")).select("a", "b", "label"), "links")
+        return stored(both.where(near("a_text", "b_text")).select("a", "b", "label"), "links")
 
     placed = sketches.select("key", "words", F.posexplode("values").alias("band", "value")).select(
-        "key", "words", F.xxhash64("band", "value").alias("bucket"))
-    sizes = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+        "key", "words", "band", F.xxhash64("band", "value").alias("bucket"))
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("words").alias("total")).where("members > 1")
     buckets = stored(placed.join(sizes, "bucket"), "buckets")
     popular = buckets.groupBy("key").agg((-F.sum("members")).alias("turn"))
     members = stored(buckets.join(popular, "key"), "members")
@@ -249,16 +277,8 @@ def _linked_texts(docs: DataFrame, sketches: DataFrame, least: float) -> DataFra
         F.col("x.words").alias("a_words"), F.col("y.words").alias("b_words")))
 
     classes = stored(components(links.union(more).select("a", "b")), "classes")
-    pairs = stored(_unlinked_pairs(buckets.where(F.col("members") > FEW), texts, classes, least).dropDuplicates(["a", "b"]), "pairs")
-    likeliest = pairs.groupBy("label").agg(F.max(F.struct("shared", "a", "b", "a_words", "b_words")).alias("pair")).select(
-        "pair.*", "label")
-    first = compared(likeliest)
-    joined = components(first.select("label.a", "label.b").distinct())
-    apart = (pairs.join(joined.toDF("one", "one_root"), F.col("label.a") == F.col("one"), "left")
-             .join(joined.toDF("two", "two_root"), F.col("label.b") == F.col("two"), "left")
-             .where(F.coalesce("one_root", "label.a") != F.coalesce("two_root", "label.b")))
-    rest = compared(apart.join(likeliest.select("a", "b"), ["a", "b"], "left_anti"))
-    merged = components(first.union(rest).select("label.a", "label.b").distinct()).toDF("class", "whole")
+    further = stored(_class_links(buckets.where(F.col("members") > FEW), sketches, texts, classes, least), "links")
+    merged = components(further).toDF("class", "whole")
     single = merged.join(classes, F.col("class") == F.col("node"), "left_anti").select(F.col("class").alias("node"), "class")
     return classes.select("node", F.col("root").alias("class")).union(single).join(merged, "class", "left").select(
         "node", F.coalesce("whole", "class").alias("root"))
