@@ -8,6 +8,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ticketlens.llm.language import posteriors
 from ticketlens.llm.quality import FactorisationMachine, features, sorted_features
@@ -69,6 +70,18 @@ def test_languages_held_out(spark, data_root):
     assert np.mean([r["lang_pred"] == truth[r["doc_id"]] for r in rows]) > 0.97
 
 
+def test_languages_of_many_long_texts_are_predicted_a_few_texts_at_a_time(spark):
+    """Made-up texts of 400,000 characters: a task holds the words of about a million characters at once."""
+
+    class Field:
+        def predict(self, texts):
+            held = np.full(len(texts), float(sum(map(len, texts))))
+            return ["x"] * len(texts), held, held
+
+    texts = spark.range(9).repartition(1).select(F.repeat(F.lit("word "), 80_000).alias("text"))
+    assert {r["score"] for r in predict_language(texts, Field()).collect()} == {800_000.0, 400_000.0}
+
+
 def test_features_of_many_texts_are_those_of_each_text():
     texts = TEXTS * 12  # over a million characters, so they are taken apart in several lists
     lengths = [None if i % 5 == 0 else i for i in range(len(texts))]
