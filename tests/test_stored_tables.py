@@ -65,6 +65,18 @@ def test_a_large_table_is_merged_by_more_tasks(spark, scratch, monkeypatch):
     assert _rows(table.read()) == _rows(latest_versions(records))
 
 
+def test_a_merge_ranks_only_the_records_of_repeated_tickets(spark, scratch, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(upserts, "latest_versions", lambda rows, *names: ranked.append(rows.count()) or latest_versions(rows, *names))
+    numbers = [[*range(100), 1, None, None], [*range(100, 200), 5, None]]
+    batches = [spark.createDataFrame([(n, 14 + i, None, T0 + dt.timedelta(i)) for n in batch], RECORDS) for i, batch in enumerate(numbers)]
+    table = CurrentTable(spark, scratch)
+    for i, batch in enumerate(batches):
+        table.merge(batch, "stream", str(i))
+    assert ranked == [4, 4]
+    assert _rows(table.read()) == _rows(latest_versions(batches[0].union(batches[1])))
+
+
 def test_parts_grow_slower_than_batches(spark, scratch):
     table = CurrentTable(spark, scratch)
     for i in range(9):

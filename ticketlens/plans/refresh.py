@@ -10,7 +10,6 @@ from pyspark.sql.window import Window
 
 from ..functions.dates import us_date
 from ..operators.fines import with_fine
-from ..operators.versions import latest_versions
 from ..session import fresh_dir
 from ..sources.schemas import SUMMONSES
 from ..sources.tables import read_table
@@ -34,19 +33,22 @@ class TicketTables:
 
     def _changes(self, records: DataFrame) -> DataFrame:
         """Per issue day: tickets and fines that come and go, new and replaced tickets, and records read."""
-        rest = [c for c in records.columns if c not in (KEY, VERSION)]
-        row = F.struct(VERSION, *rest)
-        new = latest_versions(records, KEY, VERSION).select(KEY, row.alias("new"))
-        stored = self.current.read()
-        if stored is None:
-            pairs = new.withColumn("old", F.lit(None).cast(new.schema["new"].dataType))
+        new = self.current.newest([records], records.count())
+        row = F.struct(VERSION, *[c for c in records.columns if c not in (KEY, VERSION)])
+
+        def signed(rows: DataFrame, sign: int, first: bool | None) -> DataFrame:
+            return rows.select("issue_date", "violation_code", F.lit(sign).alias("sign"), F.lit(first).cast("boolean").alias("first"))
+
+        held = self.current.replaced_by(records)
+        if held is None:
+            changed = signed(new, 1, True)
         else:
-            pairs = new.join(stored.select(KEY, row.alias("old")), KEY, "left")
-        taken = pairs.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-        first = F.col("old").isNull()
-        come = taken.select("new.*", F.lit(1).alias("sign"), first.alias("first"))
-        go = taken.where(~first).select("old.*", F.lit(-1).alias("sign"), F.lit(None).cast("boolean").alias("first"))
-        moved = with_fine(come.unionByName(go), self.fines).groupBy(us_date("issue_date").alias("issue_day")).agg(
+            keys, stored = held
+            pairs = new.join(keys, KEY, "left_semi").select(KEY, row.alias("new")).join(stored.select(KEY, row.alias("old")), KEY)
+            taken = pairs.where(F.col("new") > F.col("old"))
+            changed = signed(new.join(keys, KEY, "left_anti"), 1, True).unionByName(
+                signed(taken.select("new.*"), 1, False)).unionByName(signed(taken.select("old.*"), -1, None))
+        moved = with_fine(changed, self.fines).groupBy(us_date("issue_date").alias("issue_day")).agg(
             F.sum("sign").alias("tickets"), F.sum(F.col("sign") * F.col("fine")).alias("revenue"),
             F.count_if("first").alias("new_tickets"), F.count_if(~F.col("first")).alias("replaced"),
             F.lit(0).cast("long").alias("records"))

@@ -19,8 +19,11 @@ from dataclasses import dataclass, field
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators.common import BROADCAST_ROW_LIMIT, broadcast_if_small
 from ..operators.versions import latest_versions
+from ..session import checkpointed
 from .files import _fs_and_path
 
 TASK_ROWS = 500_000  # about the most rows that one task merges
@@ -72,6 +75,23 @@ class CurrentTable:
             merged = merged.repartition(tasks, self.key)
         return latest_versions(merged, self.key, self.version_col)
 
+    def newest(self, rows: list[DataFrame], size: int) -> DataFrame:
+        """The newest of ``size`` rows per key, for writing: only rows whose key occurs several times are shuffled whole.
+
+        The keys are counted first.  If very many occur several times, all rows are shuffled.
+        """
+        merged = rows[0]
+        for more in rows[1:]:
+            merged = merged.unionByName(more)
+        often = checkpointed(merged.groupBy(self.key).agg(F.count("*").alias("_times")).where("_times > 1"))
+        keys, repeats = often.agg(F.count("*"), F.sum("_times")).first()
+        if keys > BROADCAST_ROW_LIMIT:
+            return self._newest(rows, size)
+        told = merged.join(F.broadcast(often), self.key, "left")
+        once = F.col("_times").isNull() & F.col(self.key).isNotNull()
+        return told.where(once).select(*merged.columns).unionByName(
+            self._newest([told.where(~once).select(*merged.columns)], repeats or 0))
+
     def _read(self, folders: list[tuple[str, int]]) -> DataFrame:
         rows = self._stored(folders)
         return self._newest(rows, sum(n for _, n in folders)) if len(rows) > 1 else rows[0]
@@ -90,7 +110,7 @@ class CurrentTable:
         while first and parts.folders[first - 1][1] <= 1.5 * size:
             first -= 1
             size += parts.folders[first][1]
-        folders = [*parts.folders[:first], self._write(self._newest([*self._stored(parts.folders[first:]), rows], size))]
+        folders = [*parts.folders[:first], self._write(self.newest([*self._stored(parts.folders[first:]), rows], size))]
         self._commit(_Parts(parts.version + 1, folders, {**parts.merged, source: batch}))
 
     def compact(self) -> None:
@@ -99,6 +119,23 @@ class CurrentTable:
         if len(parts.folders) > 1:
             self._commit(_Parts(parts.version + 1, [self._write(self._read(parts.folders))], parts.merged))
 
+    def replaced_by(self, rows: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+        """The keys of ``rows`` that the table holds, and its current rows of these keys; None before the first merge.
+
+        Keys are compared alone, so whole rows are shuffled only for keys found in both.
+        """
+        folders = self._parts().folders
+        if not folders:
+            return None
+        stored = self._stored(folders)
+        held = stored[0].select(self.key)
+        for more in stored[1:]:
+            held = held.union(more.select(self.key))
+        shared = checkpointed(rows.select(self.key).distinct().join(held, self.key, "left_semi"))
+        keys = broadcast_if_small(shared)
+        found = [part.join(keys, self.key, "left_semi") for part in stored]
+        return keys, self._newest(found, shared.count() * len(found)) if len(found) > 1 else found[0]
+
     def merged(self) -> dict[str, str]:
         """The sources merged so far, in order, with the last batch of each."""
         return self._parts().merged
